@@ -105,3 +105,92 @@ def rollout(net: Network, history: np.ndarray, future_calendar: np.ndarray | Non
             rows = block
         window = np.concatenate([window, rows], axis=0)[-net.input_len :]
     return np.concatenate(produced, axis=0)[:horizon]
+
+
+def final_states(net: Network, data: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Final hidden states for many windows at once.
+
+    ``data`` is T x n_inputs; window j covers rows origins[j] - input_len + 1
+    .. origins[j].  Returns len(origins) x hidden.
+    """
+    n = net.hidden
+    h = np.zeros((len(origins), n))
+    c = np.zeros((len(origins), n))
+    start = origins - net.input_len + 1
+    for t in range(net.input_len):
+        x = data[start + t]
+        z = x @ net.w_input.T + h @ net.w_hidden.T + net.bias
+        i = _sigmoid(z[:, :n])
+        f = _sigmoid(z[:, n : 2 * n])
+        g = np.tanh(z[:, 2 * n : 3 * n])
+        o = _sigmoid(z[:, 3 * n :])
+        c = f * c + i * g
+        h = o * np.tanh(c)
+    return h
+
+
+def fit_network(
+    data: np.ndarray,
+    seed: int,
+    hidden: int = 48,
+    input_len: int = 144,
+    output_len: int = 144,
+    stride: int = 3,
+    ridge: float = 1e-2,
+) -> Network:
+    """Fits a network to one meter's filled, scaled training rows.
+
+    ``data`` is T x n_inputs (three gauges, then optional calendar inputs).
+    The cell's weights are drawn from a generator seeded by ``seed`` with a
+    spread of forget-gate biases, so units remember over different spans
+    (an echo-state design, Jaeger 2001); the linear head, which maps the final
+    state to ``output_len`` steps of the three gauges, is the exact ridge
+    regression solution over every training window (origins ``stride`` steps
+    apart).  The same data and seed give the same arrays.
+    """
+    data = np.asarray(data, dtype=np.float64)
+    steps, k = data.shape
+    rng = np.random.default_rng(seed)
+    w_input = rng.normal(0.0, 1.0, (4 * hidden, k))
+    w_hidden = rng.normal(0.0, 0.9 / np.sqrt(hidden), (4 * hidden, hidden))
+    bias = np.concatenate(
+        [
+            rng.normal(0.0, 0.5, hidden),
+            np.linspace(-2.0, 3.0, hidden),
+            rng.normal(0.0, 0.5, hidden),
+            np.ones(hidden),
+        ]
+    )
+    net = Network(input_len, output_len, hidden, k, w_input, w_hidden, bias,
+                  np.zeros((output_len * N_GAUGES, hidden)), np.zeros(output_len * N_GAUGES))
+    inputs = np.where(np.isfinite(data), data, 0.0)
+    origins = np.arange(input_len - 1, steps - output_len, stride)
+    if len(origins) == 0:
+        origins = np.array([steps - 1]) if steps >= input_len else np.array([], dtype=int)
+        targets = None
+    else:
+        idx = origins[:, None] + np.arange(1, output_len + 1)[None, :]
+        targets = data[idx][:, :, :N_GAUGES].reshape(len(origins), output_len * N_GAUGES)
+    if targets is None or len(origins) == 0:
+        level = np.nanmean(data[:, :N_GAUGES], axis=0) if steps else np.zeros(N_GAUGES)
+        net.b_head = np.tile(np.nan_to_num(level), output_len)
+        return net
+    states = final_states(net, inputs, origins)
+    design = np.concatenate([states, np.ones((len(origins), 1))], axis=1)
+    w_head = np.zeros((output_len * N_GAUGES, hidden))
+    b_head = np.zeros(output_len * N_GAUGES)
+    reg = ridge * np.eye(hidden + 1)
+    reg[-1, -1] = 0.0
+    for v in range(N_GAUGES):
+        cols = np.arange(v, output_len * N_GAUGES, N_GAUGES)
+        y = targets[:, cols]
+        rows = np.all(np.isfinite(y), axis=1)
+        if rows.sum() < 2:
+            continue
+        a = design[rows]
+        sol = np.linalg.solve(a.T @ a + reg * len(a), a.T @ y[rows])
+        w_head[cols] = sol[:-1].T
+        b_head[cols] = sol[-1]
+    net.w_head = w_head
+    net.b_head = b_head
+    return net

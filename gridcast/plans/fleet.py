@@ -26,13 +26,17 @@ class Fleet:
     """Lazily derived DataFrames over one folder of Parquet tables.
 
     ``blocks`` optionally limits the readings to the named buildings (short
-    names, matched exactly after adding the meter id prefix).
+    names, matched exactly after adding the meter id prefix).  ``models_dir``
+    holds the scalers, drift and networks tables when they are not next to
+    the readings (for example freshly fitted ones).
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, blocks: Sequence[str] | None = None,
-                 test_fraction: float = C.TEST_FRACTION, horizon: int = C.HORIZON):
+                 test_fraction: float = C.TEST_FRACTION, horizon: int = C.HORIZON,
+                 models_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.models_dir = models_dir or tables_dir
         self.blocks = None if blocks is None else sorted(set(blocks))
         self.test_fraction = test_fraction
         self.horizon = horizon
@@ -53,15 +57,15 @@ class Fleet:
 
     @cached_property
     def scalers(self) -> DataFrame:
-        return tables.read_scalers(self.spark, self.tables_dir)
+        return tables.read_scalers(self.spark, self.models_dir)
 
     @cached_property
     def drift(self) -> DataFrame:
-        return tables.read_drift(self.spark, self.tables_dir)
+        return tables.read_drift(self.spark, self.models_dir)
 
     @cached_property
     def networks(self) -> DataFrame:
-        return tables.read_networks(self.spark, self.tables_dir)
+        return tables.read_networks(self.spark, self.models_dir)
 
     @cached_property
     def notes(self) -> DataFrame:

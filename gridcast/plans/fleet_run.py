@@ -53,7 +53,7 @@ class _PreparedFleet(Fleet):
     """A :class:`Fleet` whose per-meter facts and grid come from a run's tables."""
 
     def __init__(self, base: Fleet, meters: DataFrame, prepared: DataFrame, mode: str):
-        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon)
+        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir)
         self._meters = meters
         self._prepared = prepared
         self._mode = mode
@@ -181,6 +181,7 @@ def run_fleet(
     rows_per_bucket: int = 50_000_000,
     max_buckets: int = 1024,
     context_steps: int = C.CONTEXT_STEPS,
+    models_dir: str | None = None,
 ) -> str:
     """Runs (or resumes) a fleet backtest or next-day forecast; returns the run folder.
 
@@ -190,7 +191,7 @@ def run_fleet(
     if mode not in (C.MODE_BACKTEST, C.MODE_FUTURE):
         raise ValueError(f"mode must be {C.MODE_BACKTEST!r} or {C.MODE_FUTURE!r}")
     run_dir = run_dir or new_run_dir(spark, f"fleet-{mode}")
-    fleet = Fleet(spark, tables_dir, blocks)
+    fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir)
     done = completed_steps(spark, run_dir)
     meters_path = os.path.join(run_dir, "meters")
     prepared_path = os.path.join(run_dir, "prepared")
