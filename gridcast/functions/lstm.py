@@ -132,63 +132,99 @@ def final_states(net: Network, data: np.ndarray, origins: np.ndarray) -> np.ndar
 def fit_network(
     data: np.ndarray,
     seed: int,
-    hidden: int = 48,
+    hidden: int = 32,
     input_len: int = 144,
     output_len: int = 144,
-    stride: int = 3,
+    stride: int = 4,
     ridge: float = 1e-2,
 ) -> Network:
-    """Fits a network to one meter's filled, scaled training rows.
+    """Fits a network to one meter's filled, scaled training rows in one process.
 
     ``data`` is T x n_inputs (three gauges, then optional calendar inputs).
-    The cell's weights are drawn from a generator seeded by ``seed`` with a
-    spread of forget-gate biases, so units remember over different spans
-    (an echo-state design, Jaeger 2001); the linear head, which maps the final
-    state to ``output_len`` steps of the three gauges, is the exact ridge
-    regression solution over every training window (origins ``stride`` steps
-    apart).  The same data and seed give the same arrays.
+    The cell's weights come from :func:`random_cell` (an echo-state design,
+    Jaeger 2001); the linear head, which maps the final state to
+    ``output_len`` steps of the three gauges, is the exact ridge regression
+    solution over every training window.  The distributed fit computes the
+    same normal equations piecewise and sums them.
     """
     data = np.asarray(data, dtype=np.float64)
-    steps, k = data.shape
+    net = random_cell(seed, hidden, data.shape[1], input_len, output_len)
+    origins = window_origins(len(data), input_len, output_len, stride)
+    grams, cross, counts = normal_equations(net, data, 0, origins)
+    return solve_head(net, grams, cross, counts, ridge)
+
+
+def random_cell(seed: int, hidden: int, n_inputs: int, input_len: int, output_len: int) -> Network:
+    """The fixed recurrent part of a fitted network, drawn from ``seed``.
+
+    Forget-gate biases are spread evenly so units remember over different
+    spans; input weights are standard normal, recurrent weights scaled by
+    0.9 / sqrt(hidden).  The head is left at zero.
+    """
     rng = np.random.default_rng(seed)
-    w_input = rng.normal(0.0, 1.0, (4 * hidden, k))
+    w_input = rng.normal(0.0, 1.0, (4 * hidden, n_inputs))
     w_hidden = rng.normal(0.0, 0.9 / np.sqrt(hidden), (4 * hidden, hidden))
     bias = np.concatenate(
-        [
-            rng.normal(0.0, 0.5, hidden),
-            np.linspace(-2.0, 3.0, hidden),
-            rng.normal(0.0, 0.5, hidden),
-            np.ones(hidden),
-        ]
+        [rng.normal(0.0, 0.5, hidden), np.linspace(-2.0, 3.0, hidden), rng.normal(0.0, 0.5, hidden), np.ones(hidden)]
     )
-    net = Network(input_len, output_len, hidden, k, w_input, w_hidden, bias,
-                  np.zeros((output_len * N_GAUGES, hidden)), np.zeros(output_len * N_GAUGES))
-    inputs = np.where(np.isfinite(data), data, 0.0)
-    origins = np.arange(input_len - 1, steps - output_len, stride)
+    return Network(input_len, output_len, hidden, n_inputs, w_input, w_hidden, bias,
+                   np.zeros((output_len * N_GAUGES, hidden)), np.zeros(output_len * N_GAUGES))
+
+
+def window_origins(n_rows: int, input_len: int, output_len: int, stride: int, lo: int = 0, hi: int | None = None) -> np.ndarray:
+    """Training window origins of a series of ``n_rows`` rows, restricted to [lo, hi).
+
+    Origins sit on one global grid (``input_len - 1`` plus multiples of
+    ``stride``) so splitting a series into pieces never changes the set.
+    """
+    first = input_len - 1
+    last = n_rows - output_len  # exclusive: the target needs output_len rows after the origin
+    hi = last if hi is None else min(hi, last)
+    lo = max(lo, first)
+    start = first + -(-(lo - first) // stride) * stride
+    return np.arange(start, hi, stride) if hi > start else np.array([], dtype=np.int64)
+
+
+def normal_equations(net: Network, data: np.ndarray, offset: int, origins: np.ndarray):
+    """Per gauge: sums D'D, D'Y and window counts over the given origins.
+
+    ``data`` rows start at series position ``offset``; D is the final state
+    with a bias column, Y the next ``output_len`` values of the gauge.
+    Windows whose target has a missing value are left out for that gauge.
+    """
+    k = net.hidden + 1
+    grams = np.zeros((N_GAUGES, k, k))
+    cross = np.zeros((N_GAUGES, k, net.output_len))
+    counts = np.zeros(N_GAUGES)
     if len(origins) == 0:
-        origins = np.array([steps - 1]) if steps >= input_len else np.array([], dtype=int)
-        targets = None
-    else:
-        idx = origins[:, None] + np.arange(1, output_len + 1)[None, :]
-        targets = data[idx][:, :, :N_GAUGES].reshape(len(origins), output_len * N_GAUGES)
-    if targets is None or len(origins) == 0:
-        level = np.nanmean(data[:, :N_GAUGES], axis=0) if steps else np.zeros(N_GAUGES)
-        net.b_head = np.tile(np.nan_to_num(level), output_len)
-        return net
-    states = final_states(net, inputs, origins)
-    design = np.concatenate([states, np.ones((len(origins), 1))], axis=1)
-    w_head = np.zeros((output_len * N_GAUGES, hidden))
-    b_head = np.zeros(output_len * N_GAUGES)
-    reg = ridge * np.eye(hidden + 1)
-    reg[-1, -1] = 0.0
+        return grams, cross, counts
+    local = origins - offset
+    inputs = np.where(np.isfinite(data), data, 0.0)
+    states = final_states(net, inputs, local)
+    design = np.concatenate([states, np.ones((len(local), 1))], axis=1)
+    idx = local[:, None] + np.arange(1, net.output_len + 1)[None, :]
     for v in range(N_GAUGES):
-        cols = np.arange(v, output_len * N_GAUGES, N_GAUGES)
-        y = targets[:, cols]
+        y = data[idx, v]
         rows = np.all(np.isfinite(y), axis=1)
-        if rows.sum() < 2:
-            continue
         a = design[rows]
-        sol = np.linalg.solve(a.T @ a + reg * len(a), a.T @ y[rows])
+        grams[v] = a.T @ a
+        cross[v] = a.T @ y[rows]
+        counts[v] = rows.sum()
+    return grams, cross, counts
+
+
+def solve_head(net: Network, grams: np.ndarray, cross: np.ndarray, counts: np.ndarray, ridge: float) -> Network:
+    """Sets the head to the ridge solution of the summed normal equations."""
+    k = net.hidden + 1
+    reg = ridge * np.eye(k)
+    reg[-1, -1] = 0.0
+    w_head = np.zeros((net.output_len * N_GAUGES, net.hidden))
+    b_head = np.zeros(net.output_len * N_GAUGES)
+    for v in range(N_GAUGES):
+        if counts[v] < 2:
+            continue
+        sol = np.linalg.solve(grams[v] + reg * counts[v], cross[v])
+        cols = np.arange(v, net.output_len * N_GAUGES, N_GAUGES)
         w_head[cols] = sol[:-1].T
         b_head[cols] = sol[-1]
     net.w_head = w_head

@@ -1,11 +1,11 @@
 """Regular time grids, positions, the holdout split and future indexes.
 
 A meter's grid runs from its first to its last timestamp in whole 10-minute
-steps on the meter's own clock.  It is built without a global sort and
-without a join to a generated calendar: each reading is expanded into itself
-plus the empty steps up to the next reading (one ``posexplode`` after one
-window partitioned by meter), so the grid keeps the hash partitioning by
-``entity_id`` that every later per-meter window reuses without a shuffle.
+steps on the meter's own clock.  One meter's grid can be far larger than its
+readings (a lone reading years before the rest), so nothing here puts a
+whole meter into one task: steps are generated per (meter, chunk), readings
+are joined on (meter, idx), and ranks and gap runs are chunked prefix scans
+whose cross-chunk carry is a window over one summary row per chunk.
 """
 
 from __future__ import annotations
@@ -17,38 +17,51 @@ from gridcast import config as C
 from gridcast.functions.columns import add_steps, epoch_micros, step_interval
 
 
-def regular_grid(distinct: DataFrame, profile: DataFrame, step_minutes: int = C.STEP_MINUTES) -> DataFrame:
+# Grid steps per chunk: the unit of parallel work inside one meter's series.
+CHUNK_STEPS = 4096
+
+
+def chunk_of(idx: str = "idx", chunk_steps: int = CHUNK_STEPS):
+    return F.floor(F.col(idx) / F.lit(chunk_steps)).cast("bigint")
+
+
+def regular_grid(distinct: DataFrame, profile: DataFrame, step_minutes: int = C.STEP_MINUTES,
+                 chunk_steps: int = CHUNK_STEPS) -> DataFrame:
     """One row per grid step of every regular meter.
 
     Columns: entity_id, timestamp, four measures (NULL on inserted steps),
     idx (0-based step), n (grid rows of the meter), observed (a reading
     exists at that step, even one whose measures are all NULL).
     Meters with duplicate or off-grid timestamps give no rows.
+
+    The steps are generated in chunks of ``chunk_steps``: one row per
+    (meter, chunk) is spread over the cluster first and only then expanded,
+    so a meter whose grid is huge (a lone reading years before the rest)
+    is generated by many tasks, and readings are joined on (meter, idx).
     """
     step_micros = step_minutes * 60 * 1_000_000
-    regular = profile.where(F.col("regular")).select(C.KEY, "first_us", "n")
-    r = distinct.join(regular, C.KEY).withColumn(
-        "idx", F.floor((epoch_micros(C.TS) - F.col("first_us")) / F.lit(step_micros)).cast("bigint")
-    )
-    w = Window.partitionBy(C.KEY).orderBy("idx")
-    nxt = F.lead(C.TS).over(w)
-    r = r.withColumn("next_ts", nxt)
-    last = F.coalesce(F.col("next_ts") - step_interval(step_minutes), F.col(C.TS))
-    expanded = r.select(
+    regular = profile.where(F.col("regular")).select(C.KEY, "first_us", "start", "n")
+    r = distinct.join(regular.select(C.KEY, "first_us"), C.KEY).select(
         C.KEY,
-        "n",
-        "idx",
+        F.floor((epoch_micros(C.TS) - F.col("first_us")) / F.lit(step_micros)).cast("bigint").alias("idx"),
         *C.MEASURES,
-        F.posexplode(F.sequence(F.col(C.TS), last, step_interval(step_minutes))).alias("pos", "grid_ts"),
+        F.lit(True).alias("observed"),
     )
-    own = F.col("pos") == 0
-    return expanded.select(
+    chunks = regular.select(
+        C.KEY, "start", "n",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / F.lit(chunk_steps)).cast("bigint"))).alias("chunk"),
+    ).repartition(C.KEY, "chunk")
+    lo = F.col("chunk") * F.lit(chunk_steps)
+    hi = F.least(lo + F.lit(chunk_steps), F.col("n")) - 1
+    skeleton = chunks.select(C.KEY, "start", "n", F.explode(F.sequence(lo, hi)).alias("idx"))
+    g = skeleton.join(r, [C.KEY, "idx"], "left")
+    return g.select(
         C.KEY,
-        F.col("grid_ts").alias(C.TS),
-        *[F.when(own, F.col(m)).alias(m) for m in C.MEASURES],
-        (F.col("idx") + F.col("pos")).cast("bigint").alias("idx"),
-        "n",
-        own.alias("observed"),
+        add_steps(F.col("start"), F.col("idx"), step_minutes).alias(C.TS),
+        *C.MEASURES,
+        F.col("idx").cast("bigint").alias("idx"),
+        F.col("n").cast("bigint").alias("n"),
+        F.coalesce(F.col("observed"), F.lit(False)).alias("observed"),
     )
 
 
@@ -68,12 +81,20 @@ def series_extent(profile: DataFrame, grid: DataFrame | None = None, step_minute
     )
 
 
-def order_series(grid: DataFrame) -> DataFrame:
-    """Observed readings of regular meters with grid position and time rank."""
-    w = Window.partitionBy(C.KEY).orderBy("idx")
-    return (
-        grid.where(F.col("observed"))
-        .select(C.KEY, C.TS, "idx", (F.row_number().over(w) - 1).cast("bigint").alias("seq"))
+def order_series(grid: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+    """Observed readings of regular meters with grid position and time rank.
+
+    The rank is a chunked prefix count: readings are counted per (meter,
+    chunk), chunk offsets come from a running sum over those counts, and the
+    rank inside a chunk from a window partitioned by (meter, chunk).
+    """
+    obs = grid.where(F.col("observed")).select(C.KEY, C.TS, "idx").withColumn("chunk", chunk_of("idx", chunk_steps))
+    counts = obs.groupBy(C.KEY, "chunk").agg(F.count(F.lit(1)).alias("cnt"))
+    before = Window.partitionBy(C.KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(C.KEY, "chunk", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"))
+    w = Window.partitionBy(C.KEY, "chunk").orderBy("idx")
+    return obs.join(offsets, [C.KEY, "chunk"]).select(
+        C.KEY, C.TS, "idx", (F.col("offset") + F.row_number().over(w) - 1).cast("bigint").alias("seq")
     )
 
 
@@ -125,18 +146,24 @@ def future_index(profile: DataFrame, horizon: int = C.HORIZON, step_minutes: int
     ).select(C.KEY, F.col("step").cast("int").alias("step"), add_steps(F.col("end"), F.col("step"), step_minutes).alias(C.TS))
 
 
-def gap_runs(grid: DataFrame, step_minutes: int = C.STEP_MINUTES) -> DataFrame:
+def gap_runs(grid: DataFrame, step_minutes: int = C.STEP_MINUTES, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
     """Maximal runs of consecutive inserted (unobserved) grid steps per meter.
 
     A run sits between two consecutive observed steps more than one step
-    apart, so it is read off the observed rows with one ``lead``; the empty
-    steps themselves are never materialized.
+    apart, so it is read off the observed rows: the next observed step is
+    found inside the (meter, chunk) window, or else is the first observed
+    step of the next chunk that has one.  The empty steps themselves are
+    never scanned.
     """
-    w = Window.partitionBy(C.KEY).orderBy("idx")
-    obs = grid.where(F.col("observed")).select(C.KEY, C.TS, "idx")
-    obs = obs.withColumn("next_idx", F.lead("idx").over(w))
+    obs = grid.where(F.col("observed")).select(C.KEY, C.TS, "idx").withColumn("chunk", chunk_of("idx", chunk_steps))
+    firsts = obs.groupBy(C.KEY, "chunk").agg(F.min("idx").alias("first_idx"))
+    after = Window.partitionBy(C.KEY).orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = firsts.select(C.KEY, "chunk", F.last("first_idx", ignorenulls=True).over(after).alias("next_chunk_idx"))
+    w = Window.partitionBy(C.KEY, "chunk").orderBy("idx")
+    j = obs.join(carry, [C.KEY, "chunk"])
+    j = j.withColumn("next_idx", F.coalesce(F.lead("idx").over(w), F.col("next_chunk_idx")))
     steps = F.col("next_idx") - F.col("idx") - 1
-    return obs.where(steps > 0).select(
+    return j.where(steps > 0).select(
         C.KEY,
         add_steps(F.col(C.TS), F.lit(1), step_minutes).alias("gap_start"),
         add_steps(F.col(C.TS), steps, step_minutes).alias("gap_end"),

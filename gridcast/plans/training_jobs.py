@@ -10,6 +10,7 @@ length of that meter's series), and the fit itself is NumPy inside the task.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast import config as C
+from gridcast import config as config_module
 from gridcast.functions import lstm as lstm_module
 from gridcast.functions.columns import scaled
 from gridcast.functions.shipping import ship_with_tasks
@@ -73,18 +75,64 @@ def fitted_scalers(fleet: Fleet, with_calendar: bool = False) -> DataFrame:
     return out
 
 
-def _fit_group(hidden: int, input_len: int, output_len: int, stride: int, ridge: float):
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField(C.KEY, T.StringType()),
+        T.StructField("piece", T.LongType()),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
+    ]
+)
+# Pieces summed per group at each level of the reduction tree.
+REDUCE_FANOUT = 64
+INPUT_COLUMNS = list(C.GAUGES) + ["hour_scaled", "weekday_scaled"]
+
+
+def _partial_sums(hidden: int, input_len: int, output_len: int, stride: int, piece_steps: int):
     key = C.KEY
-    gauges = list(C.GAUGES)
+    cols = INPUT_COLUMNS
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("idx")
         entity = pdf[key].iloc[0]
-        data = pdf[gauges + ["hour_scaled", "weekday_scaled"]].to_numpy(dtype=np.float64)
-        net = lstm_module.fit_network(
-            data, zlib.crc32(entity.encode("utf-8")), hidden=hidden, input_len=input_len,
-            output_len=output_len, stride=stride, ridge=ridge,
-        )
+        piece = int(pdf["piece"].iloc[0])
+        n_train = int(pdf["n_train"].iloc[0])
+        offset = int(pdf["idx"].iloc[0])
+        data = pdf[cols].to_numpy(dtype=np.float64)
+        net = lstm_module.random_cell(zlib.crc32(entity.encode("utf-8")), hidden, len(cols), input_len, output_len)
+        origins = lstm_module.window_origins(n_train, input_len, output_len, stride,
+                                             piece * piece_steps, (piece + 1) * piece_steps)
+        grams, cross, counts = lstm_module.normal_equations(net, data, offset, origins)
+        values = np.concatenate([grams.ravel(), cross.ravel(), counts])
+        return pd.DataFrame({key: [entity], "piece": [piece], "values": [values.tolist()]})
+
+    return run
+
+
+def _sum_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sums the value arrays of one group in piece order (so results repeat exactly)."""
+    pdf = pdf.sort_values("piece")
+    total = np.zeros(len(pdf["values"].iloc[0]))
+    for v in pdf["values"]:
+        total = total + np.asarray(v, dtype=np.float64)
+    return pd.DataFrame({C.KEY: [pdf[C.KEY].iloc[0]], "piece": [int(pdf["group"].iloc[0])], "values": [total.tolist()]})
+
+
+def _solve(hidden: int, input_len: int, output_len: int, ridge: float):
+    key = C.KEY
+    k = hidden + 1
+    g = lstm_module.N_GAUGES
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("piece")
+        entity = pdf[key].iloc[0]
+        total = np.zeros(len(pdf["values"].iloc[0]))
+        for v in pdf["values"]:
+            total = total + np.asarray(v, dtype=np.float64)
+        grams = total[: g * k * k].reshape(g, k, k)
+        cross = total[g * k * k : g * k * k + g * k * output_len].reshape(g, k, output_len)
+        counts = total[-g:]
+        net = lstm_module.random_cell(zlib.crc32(entity.encode("utf-8")), hidden, len(INPUT_COLUMNS), input_len, output_len)
+        net = lstm_module.solve_head(net, grams, cross, counts, ridge)
         return pd.DataFrame(
             {
                 key: [entity],
@@ -100,19 +148,26 @@ def _fit_group(hidden: int, input_len: int, output_len: int, stride: int, ridge:
             }
         )
 
-    return fit
+    return run
 
 
 def fitted_networks(fleet: Fleet, scalers: DataFrame, hidden: int = 32, input_len: int = C.HORIZON,
-                    output_len: int = C.HORIZON, stride: int = 4, ridge: float = 1e-2) -> DataFrame:
+                    output_len: int = C.HORIZON, stride: int = 4, ridge: float = 1e-2,
+                    piece_steps: int = 4096) -> DataFrame:
     """One network per meter with at least 960 grid rows, fitted on its train segment.
 
     Inputs are the train rows filled within the train segment, scaled with
     ``scalers`` (target rows), plus hour and weekday scaled with its
-    covariate rows.
+    covariate rows.  The fit is distributed inside a meter as well: the
+    training windows are split into pieces of ``piece_steps`` origins (each
+    piece also gets the ``input_len`` rows before it and the ``output_len``
+    rows after it), every piece computes its ridge normal equations, the
+    pieces are summed in a two-level tree in a fixed order, and one small
+    solve per meter gives the head.  No task holds more than a piece of a
+    meter's series.
     """
     train = fleet.filled_split.where((F.col("segment") == "train") & (F.col("n") >= C.MIN_BACKTEST_ROWS))
-    train = train.select(C.KEY, C.TS, "idx", *C.GAUGES)
+    train = train.select(C.KEY, C.TS, "idx", "n_train", *C.GAUGES)
     wide = {}
     for kind, names in (("target", C.GAUGES), ("covariate", C.CALENDAR)):
         part = scalers.where(F.col("kind") == kind)
@@ -123,13 +178,22 @@ def fitted_networks(fleet: Fleet, scalers: DataFrame, hidden: int = 32, input_le
         wide[kind] = part.groupBy(C.KEY).agg(*aggs)
     j = calendar_features(train).join(wide["target"], C.KEY).join(wide["covariate"], C.KEY)
     rows = j.select(
-        C.KEY, "idx",
+        C.KEY, "idx", "n_train",
         *[scaled(g, f"shift_{g}", f"span_{g}").alias(g) for g in C.GAUGES],
         scaled(F.col("hour").cast("double"), "shift_hour", "span_hour").alias("hour_scaled"),
         scaled(F.col("weekday").cast("double"), "shift_weekday", "span_weekday").alias("weekday_scaled"),
     )
-    ship_with_tasks(lstm_module)
-    return rows.groupBy(C.KEY).applyInPandas(_fit_group(hidden, input_len, output_len, stride, ridge), NETWORK_SCHEMA)
+    size = F.lit(piece_steps)
+    first_piece = F.greatest(F.lit(0), F.ceil((F.col("idx") - output_len - piece_steps + 1) / size))
+    last_piece = F.floor((F.col("idx") + input_len - 1) / size)
+    pieces = rows.withColumn("piece", F.explode(F.sequence(first_piece.cast("bigint"), last_piece.cast("bigint"))))
+    ship_with_tasks(lstm_module, config_module, sys.modules[__name__])
+    partial = pieces.groupBy(C.KEY, "piece").applyInPandas(
+        _partial_sums(hidden, input_len, output_len, stride, piece_steps), PARTIAL_SCHEMA
+    )
+    grouped = partial.withColumn("group", F.floor(F.col("piece") / F.lit(REDUCE_FANOUT)).cast("bigint"))
+    level = grouped.groupBy(C.KEY, "group").applyInPandas(_sum_in_order, PARTIAL_SCHEMA)
+    return level.groupBy(C.KEY).applyInPandas(_solve(hidden, input_len, output_len, ridge), NETWORK_SCHEMA)
 
 
 def publish_models(spark: SparkSession, tables_dir: str, models_dir: str, blocks=None) -> str:
