@@ -57,6 +57,16 @@ class _PreparedFleet(Fleet):
         self._meters = meters
         self._prepared = prepared
         self._mode = mode
+        self._stored_forecast: DataFrame | None = None
+
+    def use_forecast(self, forecast: DataFrame) -> None:
+        """Serve :meth:`gauge_forecast` from an already written forecast."""
+        self._stored_forecast = forecast
+
+    def gauge_forecast(self, mode: str) -> DataFrame:
+        if self._stored_forecast is not None:
+            return self._stored_forecast
+        return super().gauge_forecast(mode)
 
     @cached_property
     def status(self) -> DataFrame:
@@ -86,9 +96,32 @@ class _PreparedFleet(Fleet):
         return self.filled_split
 
 
+class _MetersFleet(Fleet):
+    """A :class:`Fleet` whose status and profile come from a run's meters table.
+
+    Only meters that are ok in the run's mode keep a profile row, so the
+    grid and its filling are built for those meters alone.
+    """
+
+    def __init__(self, base: Fleet, meters: DataFrame, mode: str):
+        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir)
+        self._meters = meters
+        self._mode = mode
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return self._meters.select(F.lit(self._mode).alias("mode"), C.KEY, "block", "status", "grid_rows")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return self._meters.where(F.col("status") == C.STATUS_OK).select(
+            C.KEY, "start", "end", "n", "first_us", "regular"
+        )
+
+
 def _meters_table(fleet: Fleet, mode: str) -> DataFrame:
     st = fleet.status.where(F.col("mode") == mode).select(C.KEY, "block", "status", "grid_rows")
-    prof = fleet.profile.select(C.KEY, "regular", "start", "end", "n")
+    prof = fleet.profile.select(C.KEY, "regular", "start", "end", "n", "first_us")
     cov = fleet.covariates.select(C.KEY, F.lit(True).alias("_cov"))
     last = fleet.last_observed.select(C.KEY, F.col("value").alias("last_counter"))
     j = st.join(prof, C.KEY, "left").join(cov, C.KEY, "left").join(last, C.KEY, "left")
@@ -99,7 +132,7 @@ def _meters_table(fleet: Fleet, mode: str) -> DataFrame:
     return j.select(
         C.KEY, "block", "status", "grid_rows",
         F.coalesce(F.col("regular"), F.lit(False)).alias("regular"),
-        "start", "end", "n",
+        "start", "end", "n", "first_us",
         F.col("_cov").isNotNull().alias("uses_covariates"),
         "last_counter", "note",
     )
@@ -197,6 +230,7 @@ def run_fleet(
     prepared_path = os.path.join(run_dir, "prepared")
     series_path = os.path.join(run_dir, "series")
     metrics_path = os.path.join(run_dir, "metrics")
+    forecast_path = os.path.join(run_dir, "forecast")
     scorecard_path = os.path.join(run_dir, "scorecard")
 
     if "meters" not in done:
@@ -205,7 +239,7 @@ def run_fleet(
     meters = spark.read.parquet(meters_path)
     buckets = _bucket_count(meters, rows_per_bucket, max_buckets)
     if "prepared" not in done:
-        _prepared_rows(fleet, mode, buckets, context_steps).write.mode("overwrite").partitionBy("bucket").parquet(
+        _prepared_rows(_MetersFleet(fleet, meters, mode), mode, buckets, context_steps).write.mode("overwrite").partitionBy("bucket").parquet(
             prepared_path
         )
         mark_completed(spark, run_dir, "prepared")
@@ -217,6 +251,11 @@ def run_fleet(
             continue
         prepared = spark.read.parquet(prepared_path).where(F.col("bucket") == b).drop("bucket")
         pf = _PreparedFleet(fleet, meters_b.where(F.col("bucket") == b).drop("bucket"), prepared, mode)
+        with _dynamic_overwrite(spark):
+            pf.gauge_forecast(mode).withColumn("bucket", F.lit(b)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(forecast_path)
+        pf.use_forecast(spark.read.parquet(forecast_path).where(F.col("bucket") == b).drop("bucket"))
         with _dynamic_overwrite(spark):
             _series(pf, mode, context_steps).withColumn("bucket", F.lit(b)).write.mode("overwrite").partitionBy(
                 "bucket"
