@@ -136,7 +136,7 @@ def fit_network(
     input_len: int = 144,
     output_len: int = 144,
     stride: int = 4,
-    ridge: float = 1e-2,
+    ridge: float = 1e-4,
 ) -> Network:
     """Fits a network to one meter's filled, scaled training rows in one process.
 

@@ -152,7 +152,7 @@ def _solve(hidden: int, input_len: int, output_len: int, ridge: float):
 
 
 def fitted_networks(fleet: Fleet, scalers: DataFrame, hidden: int = 32, input_len: int = C.HORIZON,
-                    output_len: int = C.HORIZON, stride: int = 4, ridge: float = 1e-2,
+                    output_len: int = C.HORIZON, stride: int = 4, ridge: float = 1e-4,
                     piece_steps: int = 4096) -> DataFrame:
     """One network per meter with at least 960 grid rows, fitted on its train segment.
 
