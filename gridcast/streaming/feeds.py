@@ -85,8 +85,8 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
     The table starts as a copy of the stored readings (partitioned by day).
     Each row remembers which upload it came from, so a key updated by
     several files keeps the latest file_time, then file_name, then line_no,
-    whatever the batch boundaries.  Quarantine rows are written per batch
-    with dynamic overwrite, so a replayed batch replaces its own rows.
+    whatever the batch boundaries.  Quarantine rows are written to one
+    folder per batch, so a replayed batch replaces its own rows.
     """
     order_cols = ("_file_time", "_file_name", "_line_no")
     if read_or_none(spark, table) is None:
@@ -103,14 +103,10 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
         staged = os.path.join(checkpoint, "_staging", f"batch={batch_id}")
         parsed.write.mode("overwrite").parquet(staged)
         parsed = spark.read.parquet(staged)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            uploads.quarantined_lines(parsed).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy(
-                "batch"
-            ).parquet(quarantine)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        # Each batch owns one partition folder; a replay overwrites it.
+        uploads.quarantined_lines(parsed).write.mode("overwrite").parquet(
+            os.path.join(quarantine, f"batch={batch_id}")
+        )
         good = uploads.parsed_readings(parsed)
         order = F.struct("file_time", "file_name", "line_no")
         vals = F.struct(*[F.col(m) for m in C.MEASURES], "file_time", "file_name", "line_no")
