@@ -142,7 +142,9 @@ def readings_quality(
             "outside_period"
         ),
     )
-    prof = clock_profile(distinct_readings(clean_readings(base))).select(C.KEY, "conflicts", "off_grid")
+    # Distinct readings from the already reduced per-row counts, not a rescan.
+    reduced = clean_readings(per_row.select(*cols))
+    prof = clock_profile(distinct_readings(reduced)).select(C.KEY, "conflicts", "off_grid")
     return rows.join(prof, C.KEY, "left").select(
         C.KEY,
         F.col("rows").cast("bigint").alias("rows"),

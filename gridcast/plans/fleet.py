@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.functions.columns import entity_of
 from gridcast.operators import features, fill, grid, models, readings
 from gridcast.operators import forecast as fc
 from gridcast.sources import tables
@@ -208,10 +207,3 @@ class Fleet:
         """First ``horizon`` test steps: gauges filled within test, counter raw."""
         t = self.filled_split.where((F.col("segment") == "test") & (F.col("step") <= self.horizon))
         return t.select(C.KEY, F.col("step").cast("int").alias("step"), C.TS, *C.MEASURES)
-
-
-def selected_entities(spark: SparkSession, blocks: Sequence[str]) -> DataFrame:
-    """The meter ids of a list of short building names, duplicates removed."""
-    return spark.createDataFrame([(b,) for b in sorted(set(blocks))], "block string").select(
-        entity_of("block").alias(C.KEY)
-    )

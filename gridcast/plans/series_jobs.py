@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast import config as C
 from gridcast.operators import features, grid, readings
-from gridcast.plans.fleet import Fleet, selected_entities
+from gridcast.plans.fleet import Fleet
 from gridcast.sources import tables
 
 GRID_COLUMNS = (C.KEY, C.TS) + C.MEASURES + ("idx",)
@@ -29,8 +29,9 @@ def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_entities(spark: SparkSession, tables_dir: str, blocks: Sequence[str] | None = None) -> DataFrame:
     """Readings of the meters named by short building names (exact match).
 
-    Without ``blocks``, every building with a stored scaler is selected.
-    The list is small and bounded by the caller, so it is broadcast.
+    Without ``blocks``, every building with a stored scaler is selected (a
+    semi-join on meter id).  A caller's list becomes an ``IN`` filter that
+    reaches the Parquet scan.
     """
     clean = scan_readings(spark, tables_dir)
     if blocks is None:
@@ -41,7 +42,8 @@ def select_entities(spark: SparkSession, tables_dir: str, blocks: Sequence[str]
             .distinct()
         )
         return clean.join(ids, C.KEY, "left_semi")
-    return clean.join(F.broadcast(selected_entities(spark, blocks)), C.KEY, "left_semi")
+    ids = sorted({C.ENTITY_PREFIX + b for b in blocks})
+    return clean.where(F.col(C.KEY).isin(ids))
 
 
 def measures_long(spark: SparkSession, tables_dir: str) -> DataFrame:
