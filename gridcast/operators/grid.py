@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.functions.columns import add_steps, epoch_micros, step_interval
+from gridcast.functions.columns import add_steps, epoch_micros
 
 
 # Grid steps per chunk: the unit of parallel work inside one meter's series.
@@ -65,7 +65,7 @@ def regular_grid(distinct: DataFrame, profile: DataFrame, step_minutes: int = C.
     )
 
 
-def series_extent(profile: DataFrame, grid: DataFrame | None = None, step_minutes: int = C.STEP_MINUTES) -> DataFrame:
+def series_extent(profile: DataFrame, step_minutes: int = C.STEP_MINUTES) -> DataFrame:
     """Length, start, end, observed steps and forecast start of each regular meter.
 
     For a regular meter every distinct timestamp is one observed grid step,
@@ -169,3 +169,26 @@ def gap_runs(grid: DataFrame, step_minutes: int = C.STEP_MINUTES, chunk_steps: i
         add_steps(F.col(C.TS), steps, step_minutes).alias("gap_end"),
         steps.cast("bigint").alias("steps"),
     )
+
+
+def counter_resets(grid: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+    """Steps where a meter's cumulative energy counter falls below its previous value.
+
+    A cumulative counter only grows, so a fall marks a meter swap or a
+    counter restart; drift fitted across it is meaningless.  The previous
+    observed value comes from a lag inside the (meter, chunk) window, or
+    else from the last observed value of the nearest earlier chunk.
+    Columns: entity_id, timestamp, idx, previous, value, drop.
+    """
+    v = F.col(C.COUNTER)
+    obs = grid.where(v.isNotNull()).select(C.KEY, C.TS, "idx", v.alias("value")).withColumn(
+        "chunk", chunk_of("idx", chunk_steps)
+    )
+    lasts = obs.groupBy(C.KEY, "chunk").agg(F.max_by("value", "idx").alias("last_value"))
+    before = Window.partitionBy(C.KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select(C.KEY, "chunk", F.last("last_value", ignorenulls=True).over(before).alias("carried"))
+    w = Window.partitionBy(C.KEY, "chunk").orderBy("idx")
+    j = obs.join(carry, [C.KEY, "chunk"]).withColumn("previous", F.coalesce(F.lag("value").over(w), F.col("carried")))
+    return j.where(F.col("value") < F.col("previous")).select(
+        C.KEY, C.TS, "idx", "previous", "value", (F.col("previous") - F.col("value")).alias("drop")
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridcast import config as C
 from gridcast.functions.columns import block_of
 from gridcast.operators.ranking import global_position
-from gridcast.operators.features import covariate_scalers, target_scalers
 
 
 def model_bundle(scalers: DataFrame, networks: DataFrame, drift: DataFrame) -> DataFrame:
@@ -135,14 +134,3 @@ def meter_status(
             )
         )
     return rows[0].unionByName(rows[1])
-
-
-__all__ = [
-    "model_bundle",
-    "model_catalog",
-    "model_reconciliation",
-    "meter_status",
-    "target_scalers",
-    "covariate_scalers",
-    "usable_model",
-]

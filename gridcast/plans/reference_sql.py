@@ -271,6 +271,14 @@ SELECT entity_id, min("timestamp") AS gap_start, max("timestamp") AS gap_end, co
 FROM miss GROUP BY entity_id, run
 """
 
+COUNTER_RESETS_SQL = _with(*_GRIDDED) + """
+SELECT entity_id, "timestamp", idx, previous, value, previous - value AS "drop" FROM (
+  SELECT entity_id, "timestamp", idx, activeenergyimport_absoluto AS value,
+    lag(activeenergyimport_absoluto) OVER (PARTITION BY entity_id ORDER BY idx) AS previous
+  FROM grid WHERE activeenergyimport_absoluto IS NOT NULL
+) WHERE value < previous
+"""
+
 INTERPOLATE_HISTORY_SQL = _with(*_GRIDDED, _fill("grid", "filled", "entity_id")) + """
 SELECT entity_id, "timestamp", idx, activepower, totalpowerfactor, voltaje_promedio FROM filled
 """

@@ -106,6 +106,11 @@ def gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.gap_runs(Fleet(spark, tables_dir).grid)
 
 
+def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps where a regular meter's energy counter falls (meter swap or restart)."""
+    return grid.counter_resets(Fleet(spark, tables_dir).grid)
+
+
 def interpolate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gauge gaps filled over each meter's whole grid (next-day forecast input)."""
     return Fleet(spark, tables_dir).filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)

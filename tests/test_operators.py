@@ -210,3 +210,12 @@ def test_drift_forecast_steps(spark):
     assert len(rows) == 144
     assert rows[0]["value"] == 102.0 and rows[-1]["value"] == 388.0
     assert rows[0]["timestamp"] == minutes(10)
+
+
+@pytest.mark.parametrize("chunk_steps", [4096, 3])
+def test_counter_resets(spark, chunk_steps):
+    counter = [10.0, 12.0, None, None, 15.0, 0.5, 1.0, None, 1.0, 0.2]
+    rows = [("m", minutes(10 * k), 1.0, c) for k, c in enumerate(counter)]
+    g, _ = build_grid(spark, rows, chunk_steps=chunk_steps)
+    got = [(r["idx"], r["previous"], r["value"]) for r in grid.counter_resets(g, chunk_steps).orderBy("idx").collect()]
+    assert got == [(5, 15.0, 0.5), (9, 1.0, 0.2)]

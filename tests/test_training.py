@@ -6,7 +6,6 @@ import os
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from gridcast import config as C
