@@ -25,25 +25,23 @@ from gridcast.functions.lstm import N_GAUGES, Network, rollout
 from gridcast.functions.shipping import ship_with_tasks
 
 
-def last_observed(distinct_regular: DataFrame, profile: DataFrame, step_micros: int = C.STEP_MICROS) -> DataFrame:
+def last_observed(profile: DataFrame, step_micros: int = C.STEP_MICROS) -> DataFrame:
     """Latest non-NULL counter value per regular meter, its time and the steps after it.
 
-    An aggregation over the meter's distinct readings; the grid is not needed
-    because a regular meter's readings are exactly its observed grid steps.
+    Read off the clock profile, which already carries each meter's latest
+    counter reading: a regular meter's readings are exactly its observed
+    grid steps, so neither the grid nor a join back to readings is needed.
     """
-    has = F.col(C.COUNTER).isNotNull()
-    agg = distinct_regular.groupBy(C.KEY).agg(
-        F.max_by(F.col(C.COUNTER), F.when(has, F.col(C.TS))).alias("value"),
-        F.max(F.when(has, F.col(C.TS))).alias(C.TS),
-    )
-    p = profile.where(F.col("regular")).select(C.KEY, "last_us")
-    j = p.join(agg, C.KEY, "left")
-    after = F.floor((F.col("last_us") - epoch_micros(F.col(C.TS))) / F.lit(step_micros)).cast("bigint")
-    return j.select(
+    p = profile.where(F.col("regular"))
+    has = F.col("last_counter_us").isNotNull()
+    steps = F.floor((F.col("last_counter_us") - F.col("first_us")) / F.lit(step_micros))
+    ts = F.when(has, add_steps(F.col("start"), steps))
+    after = F.floor((F.col("last_us") - F.col("last_counter_us")) / F.lit(step_micros)).cast("bigint")
+    return p.select(
         C.KEY,
-        F.col(C.TS),
-        F.when(F.col(C.TS).isNotNull(), F.col("value")).alias("value"),
-        F.when(F.col(C.TS).isNotNull(), after).alias("steps_after"),
+        ts.alias(C.TS),
+        F.when(has, F.col("last_counter")).alias("value"),
+        F.when(has, after).alias("steps_after"),
     )
 
 

@@ -48,13 +48,16 @@ def clock_profile(distinct: DataFrame, step_micros: int = C.STEP_MICROS) -> Data
     Columns: entity_id, start, end, first_us, last_us, timestamps (distinct),
     conflicts (timestamps with two or more distinct readings), off_grid
     (distinct timestamps off the grid), regular, n (grid rows when regular),
-    counter_values (timestamps with a non-NULL counter).
+    counter_values (timestamps with a non-NULL counter), last_counter and
+    last_counter_us (the latest non-NULL counter and its time; for a regular
+    meter each timestamp has one reading, so the value is that reading's).
     """
     per_ts = (
         distinct.groupBy(C.KEY, C.TS)
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.max(F.col(C.COUNTER).isNotNull().cast("int")).alias("has_counter"),
+            F.max(C.COUNTER).alias("counter"),
         )
         .withColumn("us", epoch_micros(C.TS))
         .withColumn("res", F.pmod(F.col("us"), F.lit(step_micros)))
@@ -67,6 +70,8 @@ def clock_profile(distinct: DataFrame, step_micros: int = C.STEP_MICROS) -> Data
         F.max(C.TS).alias("max_ts"),
         F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).alias("conflicts"),
         F.sum("has_counter").alias("counter_values"),
+        F.max_by("counter", F.when(F.col("counter").isNotNull(), F.col("us"))).alias("last_counter"),
+        F.max(F.when(F.col("counter").isNotNull(), F.col("us"))).alias("last_counter_us"),
     )
     prof = per_res.groupBy(C.KEY).agg(
         F.min("min_ts").alias("start"),
@@ -78,6 +83,8 @@ def clock_profile(distinct: DataFrame, step_micros: int = C.STEP_MICROS) -> Data
         F.min_by("ts_count", "min_us").alias("on_grid"),
         F.count(F.lit(1)).alias("residues"),
         F.sum("counter_values").alias("counter_values"),
+        F.max_by("last_counter", "last_counter_us").alias("last_counter"),
+        F.max("last_counter_us").alias("last_counter_us"),
     )
     regular = (F.col("residues") == 1) & (F.col("conflicts") == 0)
     return prof.select(
@@ -94,6 +101,8 @@ def clock_profile(distinct: DataFrame, step_micros: int = C.STEP_MICROS) -> Data
         .cast("bigint")
         .alias("n"),
         F.col("counter_values").cast("bigint").alias("counter_values"),
+        "last_counter",
+        "last_counter_us",
     )
 
 

@@ -87,10 +87,6 @@ class Fleet:
     def regular_ids(self) -> DataFrame:
         return self.profile.where(F.col("regular")).select(C.KEY)
 
-    @cached_property
-    def distinct_regular(self) -> DataFrame:
-        return self.distinct.join(self.regular_ids, C.KEY, "left_semi")
-
     @cached_property
     def grid(self) -> DataFrame:
         return grid.regular_grid(self.distinct, self.profile)
@@ -124,7 +120,8 @@ class Fleet:
 
     @cached_property
     def status(self) -> DataFrame:
-        ids = self.reading_ids
+        # Every meter with a readings row has a clock profile row.
+        ids = self.profile.select(C.KEY)
         bundle = self.bundle
         if self.blocks is not None:
             sel = self.spark.createDataFrame([(C.ENTITY_PREFIX + b,) for b in self.blocks], f"{C.KEY} string")
@@ -138,7 +135,7 @@ class Fleet:
     # -- forecasting pieces ---------------------------------------------
     @cached_property
     def last_observed(self) -> DataFrame:
-        return fc.last_observed(self.distinct_regular, self.profile)
+        return fc.last_observed(self.profile)
 
     def origins(self, mode: str) -> DataFrame:
         if mode == C.MODE_BACKTEST:

@@ -32,6 +32,7 @@ import os
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,6 +234,11 @@ def run_fleet(
     forecast_path = os.path.join(run_dir, "forecast")
     scorecard_path = os.path.join(run_dir, "scorecard")
 
+    # The distinct readings feed both the meters step and the prepared step;
+    # keep them (memory, spilling to disk) for those two steps only.
+    reuse = "prepared" not in done
+    if reuse:
+        fleet.distinct.persist(StorageLevel.MEMORY_AND_DISK)
     if "meters" not in done:
         _meters_table(fleet, mode).write.mode("overwrite").parquet(meters_path)
         mark_completed(spark, run_dir, "meters")
@@ -243,6 +249,8 @@ def run_fleet(
             prepared_path
         )
         mark_completed(spark, run_dir, "prepared")
+    if reuse:
+        fleet.distinct.unpersist()
     meters_b = meters.withColumn("bucket", F.pmod(F.xxhash64(C.KEY), F.lit(buckets)).cast("int"))
     has_ok = meters.where(F.col("status") == C.STATUS_OK).limit(1).count() > 0
     for b in range(buckets):
