@@ -40,3 +40,18 @@ def test_unscale_undoes_scale(spark):
         for g in C.GAUGES:
             if r[f"b_{g}"] is not None:
                 assert r[f"b_{g}"] == pytest.approx(r[f"f_{g}"], rel=1e-9, abs=1e-9)
+
+
+def test_csv_readings_bind_by_name(spark, scratch):
+    import os
+
+    tables_dir = data_dir("sf0.001")
+    want = series_jobs.scan_readings(spark, tables_dir)
+    cols = ["received_at", "voltaje_promedio", "timestamp", "entity_id", "activeenergyimport_absoluto",
+            "totalpowerfactor", "activepower"]
+    path = os.path.join(scratch, "readings_csv")
+    want.select(*cols).write.option("header", True).csv(path)
+    from gridcast.sources.tables import scan_readings_csv
+
+    got = scan_readings_csv(spark, path).select(*want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
