@@ -91,6 +91,52 @@ class Fleet:
     def grid(self) -> DataFrame:
         return grid.regular_grid(self.distinct, self.profile)
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """Readings of regular meters with their grid position."""
+        return grid.observed_positions(self.distinct, self.profile)
+
+    def history_bounds(self, mode: str, lengths: DataFrame, meters: DataFrame | None = None) -> DataFrame:
+        """The last ``length`` history steps per meter (entity_id, length) as a range.
+
+        History is the train segment in a backtest and the whole grid
+        otherwise; the range's segment is that history.
+        """
+        p = self.profile.where(F.col("regular")).select(C.KEY, "start", "n")
+        if meters is not None:
+            p = p.join(meters, C.KEY, "left_semi")
+        n_train = (F.col("n") - F.floor(F.lit(float(self.test_fraction)) * F.col("n"))).cast("bigint")
+        p = p.withColumn("n_train", n_train)
+        end = F.col("n_train") if mode == C.MODE_BACKTEST else F.col("n")
+        b = p.join(lengths, C.KEY).select(
+            C.KEY, "start", "n", "n_train",
+            F.greatest(F.lit(0).cast("bigint"), end - F.col("length")).alias("lo"),
+            (end - 1).cast("bigint").alias("hi"),
+            F.lit(0).cast("bigint").alias("seg_lo"),
+            (end - 1).cast("bigint").alias("seg_hi"),
+        )
+        return b.where(F.col("hi") >= F.col("lo"))
+
+    def test_bounds(self, meters: DataFrame | None = None) -> DataFrame:
+        """The first ``horizon`` test steps per meter as a range inside the test segment."""
+        p = self.profile.where(F.col("regular")).select(C.KEY, "start", "n")
+        if meters is not None:
+            p = p.join(meters, C.KEY, "left_semi")
+        n_test = F.floor(F.lit(float(self.test_fraction)) * F.col("n")).cast("bigint")
+        p = p.withColumn("n_train", (F.col("n") - n_test).cast("bigint"))
+        b = p.select(
+            C.KEY, "start", "n", "n_train",
+            F.col("n_train").alias("lo"),
+            (F.col("n_train") + F.least(F.lit(self.horizon).cast("bigint"), n_test) - 1).alias("hi"),
+            F.col("n_train").alias("seg_lo"),
+            (F.col("n") - 1).cast("bigint").alias("seg_hi"),
+        )
+        return b.where(F.col("hi") >= F.col("lo"))
+
+    def filled_range(self, bounds: DataFrame) -> DataFrame:
+        rows = grid.grid_range(self.positions, bounds)
+        return fill.fill_range(rows, self.positions, bounds)
+
     @cached_property
     def split(self) -> DataFrame:
         return grid.holdout_split(self.grid, self.test_fraction)
@@ -142,15 +188,21 @@ class Fleet:
             return fc.train_end_origins(self.ok(mode), self.profile, self.test_fraction)
         return fc.grid_end_origins(self.ok(mode), self.profile)
 
+    def history_rows(self, mode: str) -> DataFrame:
+        """Filled history rows the network input window reads, for meters ok in ``mode``.
+
+        Only the last ``input_len`` history steps are generated and filled;
+        values before them reach the fill through the range's carry.
+        """
+        lengths = self.networks.select(C.KEY, F.col("input_len").cast("bigint").alias("length"))
+        return self.filled_range(self.history_bounds(mode, lengths, self.ok(mode)))
+
     def history(self, mode: str) -> DataFrame:
         """Filled, scaled history with calendar inputs of the meters ok in ``mode``.
 
         Backtest: train rows filled on their own; future: the whole grid.
         """
-        if mode == C.MODE_BACKTEST:
-            h = self.filled_split.where(F.col("segment") == "train")
-        else:
-            h = self.filled_history
+        h = self.history_rows(mode)
         h = h.join(self.ok(mode), C.KEY, "left_semi").select(C.KEY, C.TS, "idx", "n", *C.GAUGES)
         h = features.scale_gauges(h, self.targets)
         return features.attach_covariates(h, self.covariates)
@@ -201,6 +253,15 @@ class Fleet:
 
     @cached_property
     def horizon_head(self) -> DataFrame:
-        """First ``horizon`` test steps: gauges filled within test, counter raw."""
-        t = self.filled_split.where((F.col("segment") == "test") & (F.col("step") <= self.horizon))
-        return t.select(C.KEY, F.col("step").cast("int").alias("step"), C.TS, *C.MEASURES)
+        """First ``horizon`` test steps: gauges filled within test, counter raw.
+
+        The test segment is filled as a whole (a value past the horizon can
+        anchor a gap inside it) but only the first steps are generated.
+        """
+        t = self.filled_range(self.test_bounds())
+        return t.select(C.KEY, (F.col("idx") - F.col("n_train") + 1).cast("int").alias("step"), C.TS, *C.MEASURES)
+
+    def context_source(self, mode: str, context_steps: int) -> DataFrame:
+        """Raw grid rows (gaps NULL) of the last ``context_steps`` history steps."""
+        lengths = self.profile.where(F.col("regular")).select(C.KEY, F.lit(context_steps).cast("bigint").alias("length"))
+        return grid.grid_range(self.positions, self.history_bounds(mode, lengths))

@@ -40,7 +40,9 @@ from gridcast import config as C
 from gridcast.functions.columns import add_steps
 from gridcast.functions.columns import confidence_label
 from gridcast.operators import metrics
-from gridcast.operators.fill import fill_gaps
+from gridcast.operators import grid
+from gridcast.operators.fill import fill_range as fill_gaps_in_range
+from gridcast.operators.grid import split_columns
 from gridcast.operators.readings import measures_long
 from gridcast.plans.fleet import Fleet
 from gridcast.session import completed_steps, mark_completed, new_run_dir
@@ -96,6 +98,21 @@ class _PreparedFleet(Fleet):
     def filled_history(self) -> DataFrame:
         return self.filled_split
 
+    def history_rows(self, mode: str) -> DataFrame:
+        rows = self.filled_split
+        return rows.where(F.col("segment") == "train") if mode == C.MODE_BACKTEST else rows
+
+    @cached_property
+    def horizon_head(self) -> DataFrame:
+        t = self.filled_split.where((F.col("segment") == "test") & (F.col("step") <= self.horizon))
+        return t.select(C.KEY, F.col("step").cast("int").alias("step"), C.TS, *C.MEASURES)
+
+    def context_source(self, mode: str, context_steps: int) -> DataFrame:
+        s = self.split
+        if mode == C.MODE_BACKTEST:
+            return s.where((F.col("segment") == "train") & (F.col("idx") >= F.col("n_train") - context_steps))
+        return s.where(F.col("idx") >= F.col("n") - context_steps)
+
 
 class _MetersFleet(Fleet):
     """A :class:`Fleet` whose status and profile come from a run's meters table.
@@ -142,30 +159,37 @@ def _meters_table(fleet: Fleet, mode: str) -> DataFrame:
 def _prepared_rows(fleet: Fleet, mode: str, buckets: int, context_steps: int) -> DataFrame:
     """Filled grid rows a forecast of ``mode`` reads, for ok meters, bucketed.
 
-    Filling needs the whole series, but afterwards only the context, the
-    network's input window and (backtest) the first test day are read, so
-    only those rows are written.
+    Only the context, the network's input window and (backtest) the first
+    test day are generated and filled; everything before them reaches the
+    fill through the range carries, so the work follows the forecast, not
+    the length of each meter's grid.
     """
     ok = fleet.ok(mode)
-    s = fleet.split.join(ok, C.KEY, "left_semi").select(
-        C.KEY, C.TS, "idx", "n", "n_train", "segment", "step",
-        *[F.col(g).alias(f"raw_{g}") for g in C.GAUGES], *C.GAUGES, C.COUNTER,
+    lengths = fleet.networks.select(
+        C.KEY, F.greatest(F.lit(context_steps), F.col("input_len")).cast("bigint").alias("length")
     )
-    by = (C.KEY, "segment") if mode == C.MODE_BACKTEST else (C.KEY,)
-    rows = fill_gaps(s, C.GAUGES, by)
-    rows = rows.join(fleet.networks.select(C.KEY, "input_len"), C.KEY)
+    parts = [(fleet.history_bounds(mode, lengths, ok), "train" if mode == C.MODE_BACKTEST else None)]
     if mode == C.MODE_BACKTEST:
-        keep_from = F.col("n_train") - F.greatest(F.lit(context_steps), F.col("input_len"))
-        keep = ((F.col("segment") == "train") & (F.col("idx") >= keep_from)) | (
-            (F.col("segment") == "test") & (F.col("step") <= fleet.horizon)
+        parts.append((fleet.test_bounds(ok), "test"))
+    out = None
+    for bounds, segment in parts:
+        rows = grid.grid_range(fleet.positions, bounds).select(
+            C.KEY, C.TS, "idx", "n", "n_train", "start", *C.MEASURES,
+            *[F.col(g).alias(f"raw_{g}") for g in C.GAUGES],
         )
-    else:
-        keep = F.col("idx") >= F.col("n") - F.greatest(F.lit(context_steps), F.col("input_len"))
-    return rows.where(keep).select(
-        C.KEY, C.TS, "idx", "n", "n_train", "segment", "step",
-        *[f"raw_{g}" for g in C.GAUGES], *C.GAUGES, C.COUNTER,
-        F.pmod(F.xxhash64(C.KEY), F.lit(buckets)).cast("int").alias("bucket"),
-    )
+        filled = fill_gaps_in_range(rows, fleet.positions, bounds)
+        if segment is None:
+            seg, step = split_columns(test_fraction=fleet.test_fraction)[2:]
+        else:
+            seg = F.lit(segment)
+            step = F.when(F.lit(segment) == "test", F.col("idx") - F.col("n_train") + 1).cast("bigint")
+        part = filled.select(
+            C.KEY, C.TS, "idx", "n", "n_train", seg.alias("segment"), step.alias("step"),
+            *[f"raw_{g}" for g in C.GAUGES], *C.GAUGES, C.COUNTER,
+            F.pmod(F.xxhash64(C.KEY), F.lit(buckets)).cast("int").alias("bucket"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def _series(pf: _PreparedFleet, mode: str, context_steps: int) -> DataFrame:

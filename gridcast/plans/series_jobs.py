@@ -128,11 +128,7 @@ def context_tail(spark: SparkSession, tables_dir: str, mode: str = C.MODE_FUTURE
 
 
 def context_rows(fleet: Fleet, mode: str, context_steps: int = C.CONTEXT_STEPS) -> DataFrame:
-    s = fleet.split
-    if mode == C.MODE_BACKTEST:
-        s = s.where((F.col("segment") == "train") & (F.col("idx") >= F.col("n_train") - context_steps))
-    else:
-        s = s.where(F.col("idx") >= F.col("n") - context_steps)
+    s = fleet.context_source(mode, context_steps)
     return readings.measures_long(s.select(C.KEY, C.TS, *C.MEASURES))
 
 
