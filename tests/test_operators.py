@@ -219,3 +219,20 @@ def test_counter_resets(spark, chunk_steps):
     g, _ = build_grid(spark, rows, chunk_steps=chunk_steps)
     got = [(r["idx"], r["previous"], r["value"]) for r in grid.counter_resets(g, chunk_steps).orderBy("idx").collect()]
     assert got == [(5, 15.0, 0.5), (9, 1.0, 0.2)]
+
+
+def test_grid_ignores_the_session_time_zone(spark):
+    """Wall-clock steps stay 10 minutes apart across a daylight-saving jump."""
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        base = dt.datetime(2026, 3, 8, 1, 30)
+        rows = [("m", base, 1.0, None), ("m", base + dt.timedelta(minutes=60), 7.0, None)]
+        g, prof = build_grid(spark, rows)
+        got = [(r["idx"], r["timestamp"]) for r in g.orderBy("idx").collect()]
+        assert got == [(k, base + dt.timedelta(minutes=10 * k)) for k in range(7)]
+        assert prof.first()["n"] == 7
+        filled = fill.fill_gaps(g, ["activepower"], ["entity_id"])
+        assert [r[0] for r in filled.orderBy("idx").select("activepower").collect()] == pytest.approx([1, 2, 3, 4, 5, 6, 7])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
