@@ -195,12 +195,18 @@ def counter_resets(grid: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame
 
 
 def observed_positions(distinct: DataFrame, profile: DataFrame, step_micros: int = C.STEP_MICROS) -> DataFrame:
-    """The readings of regular meters with their grid position: entity_id, idx, measures."""
+    """The readings of regular meters with their grid position.
+
+    Columns: entity_id, timestamp, idx, four measures, observed (always
+    true), so it can stand in for the observed rows of a grid.
+    """
     regular = profile.where(F.col("regular")).select(C.KEY, "first_us")
     return distinct.join(regular, C.KEY).select(
         C.KEY,
+        C.TS,
         F.floor((epoch_micros(C.TS) - F.col("first_us")) / F.lit(step_micros)).cast("bigint").alias("idx"),
         *C.MEASURES,
+        F.lit(True).alias("observed"),
     )
 
 
@@ -214,7 +220,7 @@ def grid_range(positions: DataFrame, bounds: DataFrame, step_minutes: int = C.ST
     rows = bounds.select("*", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("idx"))
     inside = positions.join(bounds.select(C.KEY, "lo", "hi"), C.KEY).where(
         F.col("idx").between(F.col("lo"), F.col("hi"))
-    ).select(C.KEY, "idx", *C.MEASURES, F.lit(True).alias("observed"))
+    ).select(C.KEY, "idx", *C.MEASURES, "observed")
     g = rows.join(inside, [C.KEY, "idx"], "left")
     return g.withColumn(C.TS, add_steps(F.col("start"), F.col("idx"), step_minutes)).withColumn(
         "observed", F.coalesce(F.col("observed"), F.lit(False))

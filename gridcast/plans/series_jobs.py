@@ -78,7 +78,8 @@ def regularize_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed readings of regular meters with grid position and time rank."""
-    return grid.order_series(Fleet(spark, tables_dir).grid)
+    # Only observed steps are ranked, so the readings' positions suffice.
+    return grid.order_series(Fleet(spark, tables_dir).positions)
 
 
 def series_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +104,13 @@ def future_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of missing 10-minute steps per regular meter."""
-    return grid.gap_runs(Fleet(spark, tables_dir).grid)
+    # Gaps lie between observed steps; the empty steps are never generated.
+    return grid.gap_runs(Fleet(spark, tables_dir).positions)
 
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steps where a regular meter's energy counter falls (meter swap or restart)."""
-    return grid.counter_resets(Fleet(spark, tables_dir).grid)
+    return grid.counter_resets(Fleet(spark, tables_dir).positions)
 
 
 def interpolate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
