@@ -12,27 +12,25 @@ recorded in the run's progress table, so a restarted run skips finished
 steps and redoes an interrupted one in place:
 
 1. ``meters``   -- status and per-meter facts (aggregations over readings).
-2. ``prepared`` -- the grid rows a forecast needs, filled, for ok meters,
-   hash-bucketed by meter and partitioned by bucket.  This is the lineage
-   cut: later steps read it instead of recomputing from the raw feed.
-3. ``bucket=<b>`` -- for each bucket, the forecasts and the series and
-   metric rows of its meters, written with dynamic partition overwrite so a
-   redone bucket replaces, never duplicates, its rows.
+2. ``prepared`` -- the grid rows a forecast needs, filled, for ok meters.
+   This is the lineage cut: later steps read it instead of recomputing from
+   the raw feed.
+3. ``forecast``, ``series`` and ``metrics`` -- for all ok meters at once.
 4. ``scorecard`` -- status joined with the metrics.
 
-The number of buckets grows with the fleet's grid rows, so each bucket's
-work stays about the same size however large the fleet gets.  A bad meter
-only gets a status; it never fails the run.
+Each step is one Spark job over the whole fleet, so its tasks grow in number
+with the fleet and not in size.  The run folder keeps what the run was asked
+for; resuming it with anything else is an error.  A bad meter only gets a
+status; it never fails the run.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +154,8 @@ def _meters_table(fleet: Fleet, mode: str) -> DataFrame:
     )
 
 
-def _prepared_rows(fleet: Fleet, mode: str, buckets: int, context_steps: int) -> DataFrame:
-    """Filled grid rows a forecast of ``mode`` reads, for ok meters, bucketed.
+def _prepared_rows(fleet: Fleet, mode: str, context_steps: int) -> DataFrame:
+    """Filled grid rows a forecast of ``mode`` reads, for ok meters.
 
     Only the context, the network's input window and (backtest) the first
     test day are generated and filled; everything before them reaches the
@@ -186,7 +184,6 @@ def _prepared_rows(fleet: Fleet, mode: str, buckets: int, context_steps: int) ->
         part = filled.select(
             C.KEY, C.TS, "idx", "n", "n_train", seg.alias("segment"), step.alias("step"),
             *[f"raw_{g}" for g in C.GAUGES], *C.GAUGES, C.COUNTER,
-            F.pmod(F.xxhash64(C.KEY), F.lit(buckets)).cast("int").alias("bucket"),
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -225,9 +222,16 @@ def _metrics(pf: _PreparedFleet) -> DataFrame:
     return m.join(w, C.KEY, "full")
 
 
-def _bucket_count(meters: DataFrame, rows_per_bucket: int, max_buckets: int) -> int:
-    total = meters.where(F.col("status") == C.STATUS_OK).agg(F.sum("grid_rows")).first()[0] or 0
-    return max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
+def _check_request(spark: SparkSession, run_dir: str, request: dict) -> None:
+    """Stores what a new run is asked for; an old run must have been asked the same."""
+    path = os.path.join(run_dir, "request")
+    asked = json.dumps(request, sort_keys=True)
+    if "request" not in completed_steps(spark, run_dir):
+        spark.createDataFrame([(asked,)], "request string").coalesce(1).write.mode("overwrite").parquet(path)
+        mark_completed(spark, run_dir, "request")
+    before = spark.read.parquet(path).first()["request"]
+    if before != asked:
+        raise ValueError(f"{run_dir} holds a run of {before}, not of {asked}; use another folder")
 
 
 def run_fleet(
@@ -236,107 +240,47 @@ def run_fleet(
     mode: str = C.MODE_BACKTEST,
     run_dir: str | None = None,
     blocks: Sequence[str] | None = None,
-    rows_per_bucket: int = 50_000_000,
-    max_buckets: int = 1024,
     context_steps: int = C.CONTEXT_STEPS,
     models_dir: str | None = None,
 ) -> str:
     """Runs (or resumes) a fleet backtest or next-day forecast; returns the run folder.
 
     Pass the ``run_dir`` of an interrupted run to resume it: finished steps
-    and buckets are skipped and nothing is written twice.
+    are skipped and nothing is written twice.  The other arguments must then
+    be those of the first call.
     """
     if mode not in (C.MODE_BACKTEST, C.MODE_FUTURE):
         raise ValueError(f"mode must be {C.MODE_BACKTEST!r} or {C.MODE_FUTURE!r}")
     run_dir = run_dir or new_run_dir(spark, f"fleet-{mode}")
     fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir)
+    _check_request(spark, run_dir, {"tables": tables_dir, "mode": mode, "blocks": fleet.blocks, "context_steps": context_steps, "models": models_dir})
     done = completed_steps(spark, run_dir)
-    meters_path = os.path.join(run_dir, "meters")
-    prepared_path = os.path.join(run_dir, "prepared")
-    series_path = os.path.join(run_dir, "series")
-    metrics_path = os.path.join(run_dir, "metrics")
-    forecast_path = os.path.join(run_dir, "forecast")
-    scorecard_path = os.path.join(run_dir, "scorecard")
-
-    # The distinct readings feed both the meters step and the prepared step;
-    # keep them (memory, spilling to disk) for those two steps only.
-    reuse = "prepared" not in done
-    if reuse:
-        fleet.distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    if "meters" not in done:
-        _meters_table(fleet, mode).write.mode("overwrite").parquet(meters_path)
-        mark_completed(spark, run_dir, "meters")
-    meters = spark.read.parquet(meters_path)
-    buckets = _bucket_count(meters, rows_per_bucket, max_buckets)
-    if "prepared" not in done:
-        _prepared_rows(_MetersFleet(fleet, meters, mode), mode, buckets, context_steps).write.mode("overwrite").partitionBy("bucket").parquet(
-            prepared_path
-        )
-        mark_completed(spark, run_dir, "prepared")
-    if reuse:
-        fleet.distinct.unpersist()
-    meters_b = meters.withColumn("bucket", F.pmod(F.xxhash64(C.KEY), F.lit(buckets)).cast("int"))
-    has_ok = meters.where(F.col("status") == C.STATUS_OK).limit(1).count() > 0
-    for b in range(buckets):
-        step = f"bucket={b}"
-        if step in done or not has_ok:
-            continue
-        prepared = spark.read.parquet(prepared_path).where(F.col("bucket") == b).drop("bucket")
-        pf = _PreparedFleet(fleet, meters_b.where(F.col("bucket") == b).drop("bucket"), prepared, mode)
-        with _dynamic_overwrite(spark):
-            pf.gauge_forecast(mode).withColumn("bucket", F.lit(b)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(forecast_path)
-        pf.use_forecast(spark.read.parquet(forecast_path).where(F.col("bucket") == b).drop("bucket"))
-        with _dynamic_overwrite(spark):
-            _series(pf, mode, context_steps).withColumn("bucket", F.lit(b)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(series_path)
-            if mode == C.MODE_BACKTEST:
-                _metrics(pf).withColumn("bucket", F.lit(b)).write.mode("overwrite").partitionBy("bucket").parquet(
-                    metrics_path
-                )
-        mark_completed(spark, run_dir, step)
-    if "scorecard" not in done:
-        sc = meters
-        ok = F.col("status") == C.STATUS_OK
-        if mode == C.MODE_BACKTEST and has_ok:
-            m = spark.read.parquet(metrics_path).drop("bucket")
-            sc = sc.join(m, C.KEY, "left")
-            sc = sc.withColumn("confidence", F.when(ok, confidence_label("wape_activepower")))
-            for c in METRIC_COLUMNS[:-1]:
-                sc = sc.withColumn(c, F.when(ok, F.col(c)))
-        else:
-            for c in METRIC_COLUMNS[:-1]:
-                sc = sc.withColumn(c, F.lit(None).cast("double"))
-            sc = sc.withColumn("confidence", F.lit(None).cast("string"))
-        sc.select(*SCORECARD_COLUMNS).write.mode("overwrite").parquet(scorecard_path)
-        if not has_ok:
-            spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _SERIES_TYPES)).write.mode("overwrite").parquet(series_path)
-        mark_completed(spark, run_dir, "scorecard")
-    return run_dir
-
 
-_SERIES_TYPES = (
-    (C.KEY, "string"), ("variable", "string"), (C.TS, "timestamp_ntz"), ("role", "string"),
-    ("value", "double"), ("forecast_start", "timestamp_ntz"), ("bucket", "int"),
-)
-
-
-class _dynamic_overwrite:
-    """Overwrite only the partitions a write touches, for the duration of a block."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def step(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        path = os.path.join(run_dir, name)
+        if name not in done:
+            rows().write.mode("overwrite").parquet(path)
+            mark_completed(spark, run_dir, name)
+        return spark.read.parquet(path)
+
+    meters = step("meters", lambda: _meters_table(fleet, mode))
+    prepared = step("prepared", lambda: _prepared_rows(_MetersFleet(fleet, meters, mode), mode, context_steps))
+    ready = _PreparedFleet(fleet, meters, prepared, mode)
+    ready.use_forecast(step("forecast", lambda: _PreparedFleet(fleet, meters, prepared, mode).gauge_forecast(mode)))
+    step("series", lambda: _series(ready, mode, context_steps))
+    found = step("metrics", lambda: _metrics(ready)) if mode == C.MODE_BACKTEST else None
+    step("scorecard", lambda: _scorecard(meters, found))
+    return run_dir
 
-    def __enter__(self):
-        self.prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        return self
 
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.prev)
-        return False
+def _scorecard(meters: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Every meter with its status and, after a backtest, its errors."""
+    if found is None:
+        missing = {c: F.lit(None).cast("string" if c == "confidence" else "double") for c in METRIC_COLUMNS}
+        return meters.withColumns(missing).select(*SCORECARD_COLUMNS)
+    ok = F.col("status") == C.STATUS_OK
+    scored = meters.join(found, C.KEY, "left").withColumn("confidence", confidence_label("wape_activepower"))
+    return scored.withColumns({c: F.when(ok, F.col(c)) for c in METRIC_COLUMNS}).select(*SCORECARD_COLUMNS)
 
 
 def read_scorecard(spark: SparkSession, run_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from gridcast import config as C
 from gridcast.functions.columns import nan_to_null
+from gridcast.session import completed_steps, mark_completed
 from gridcast.sources import uploads
 from gridcast.streaming.tables import read_or_none, run_available, stream_path, upsert_partitions
 
@@ -89,7 +90,8 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
     folder per batch, so a replayed batch replaces its own rows.
     """
     order_cols = ("_file_time", "_file_name", "_line_no")
-    if read_or_none(spark, table) is None:
+    started = os.path.join(checkpoint, "_staging", "base")
+    if "copied" not in completed_steps(spark, started):
         base = spark.read.parquet(readings_source).select(*C.READING_COLUMNS)
         base = base.select(
             "*",
@@ -97,9 +99,14 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
             F.to_date(C.TS).alias("day"),
         )
         base.write.mode("overwrite").partitionBy("day").parquet(table)
+        mark_completed(spark, started, "copied")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = uploads.parse_lines(batch)
+        # A file may come in several parts, so later batches find its header here.
+        headers = os.path.join(checkpoint, "_staging", "headers")
+        batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(os.path.join(headers, f"batch={batch_id}"))
+        earlier = spark.read.parquet(headers).where(F.col("batch") < batch_id).select(*batch.columns)
+        parsed = uploads.parse_lines(batch.unionByName(earlier.join(batch.select("file_name").distinct(), "file_name", "left_semi")))
         staged = os.path.join(checkpoint, "_staging", f"batch={batch_id}")
         parsed.write.mode("overwrite").parquet(staged)
         parsed = spark.read.parquet(staged)

@@ -4,7 +4,9 @@ A micro-batch's changes replace, by key, the rows of the table partitions
 they touch: the new content of those partitions is staged under the batch's
 own folder and then swapped in with dynamic partition overwrite.  Replaying
 a batch after a failure rewrites the same partitions with the same content,
-so a restarted stream neither loses nor duplicates rows.  Only touched
+so a restarted stream neither loses nor duplicates rows.  A staged copy that was
+finished before the failure is used as it is, since the table may by then have
+lost the partitions that it replaces.  Only touched
 partitions are read and written, so a batch costs in proportion to the
 days (or buckets) it changes, not to the table.
 """
@@ -18,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.session import completed_steps, mark_completed
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts.
@@ -52,9 +56,24 @@ def upsert_partitions(
     partitions.  The set of touched partition values is collected to the
     driver: it is bounded by the number of partitions, not by the data.
     """
+    if "staged" not in completed_steps(spark, f"{staging_path}-state"):
+        if not _stage(spark, table_path, changes, keys, partition_col, staging_path):
+            return
+        mark_completed(spark, f"{staging_path}-state", "staged")
+    staged = spark.read.parquet(staging_path)
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def _stage(spark: SparkSession, table_path: str, changes: DataFrame, keys: Sequence[str], partition_col: str, staging_path: str) -> bool:
+    """Writes the new content of the touched partitions; False if there are none."""
     touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
     if not touched:
-        return
+        return False
     existing = read_or_none(spark, table_path)
     if existing is not None:
         old = existing.where(F.col(partition_col).isin(touched))
@@ -63,13 +82,7 @@ def upsert_partitions(
     else:
         content = changes
     content.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    return True
 
 
 def run_available(query_builder, checkpoint: str):

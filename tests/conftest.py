@@ -6,18 +6,11 @@ table folders (and the small ``odd`` folder with nulls and repeats).
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_dir(name: str) -> str:
-    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if not os.path.isdir(path):
-        pytest.skip(f"table folder {name} not present")
-    return path
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -140,6 +140,19 @@ def test_interrupted_run_resumes_without_duplicates(spark, fleet_dir, monkeypatc
         assert a == b
 
 
+def test_a_run_is_resumed_only_with_the_same_request(spark, fleet_dir, scratch):
+    run_dir = os.path.join(scratch, "run")
+    fleet_run.run_fleet(spark, fleet_dir, C.MODE_FUTURE, run_dir, ["A"])
+    with pytest.raises(ValueError, match="use another folder"):
+        fleet_run.run_fleet(spark, fleet_dir, C.MODE_FUTURE, run_dir, ["B"])
+
+
+def test_a_fleet_without_any_ready_meter_has_empty_series(spark, fleet_dir):
+    run = fleet_run.run_fleet(spark, fleet_dir, C.MODE_BACKTEST, blocks=["F"])
+    assert fleet_run.read_series(spark, run).count() == 0
+    assert {r["status"] for r in fleet_run.read_scorecard(spark, run).collect()} <= {"too_short", "no_data"}
+
+
 def test_test_values_never_reach_the_forecast(spark, fleet_dir, tmp_path):
     shifted = str(tmp_path / "shifted")
     write_fleet(shifted, fleet_rows(test_shift=7.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast import config as C
 from gridcast.plans import series_jobs
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_select_entities_by_block_list(spark):

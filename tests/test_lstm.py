@@ -19,7 +19,7 @@ from gridcast.plans import model_jobs
 from gridcast.plans import reference_sql as sql
 from gridcast.testing.compare import duckdb_tables
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def sig(x):

@@ -10,7 +10,7 @@ from gridcast import config as C
 from gridcast.plans import coverage_jobs, fleet_reports
 from gridcast.plans.fleet import Fleet
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_approx_daily_active_meters_bounds(spark):

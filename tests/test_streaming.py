@@ -10,6 +10,7 @@ answers over the whole feed.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,9 +18,10 @@ import pytest
 from gridcast.plans import coverage_jobs, upload_jobs
 from gridcast.sources import tables
 from gridcast.streaming import feeds
+from gridcast.streaming.tables import upsert_partitions
 from gridcast.testing.compare import diff_tables, rows_of
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def land(src: str, folder: str, parts: range, n_parts: int = 4) -> None:
@@ -110,3 +112,30 @@ def test_streamed_uploads_equal_the_batch_merge(spark, scratch):
     assert not same(got, upload_jobs.merge_uploads(spark, tables_dir))
     q = spark.read.parquet(quarantine).drop("batch")
     assert not same(q, upload_jobs.upload_quarantine(spark, tables_dir))
+
+
+def test_an_upload_in_two_parts_keeps_its_lines(spark, scratch):
+    tables_dir = data_dir("sf0.001")
+    lines = pq.read_table(tables.table_path(tables_dir, "upload_lines")).to_pandas()
+    lines = lines[lines["file_name"] == lines["file_name"].min()].sort_values("line_no")
+    landing = os.path.join(scratch, "uploads")
+    os.makedirs(landing)
+    for i, part in enumerate((lines.iloc[:5], lines.iloc[5:])):
+        path = os.path.join(landing, f"part-{i}.parquet")
+        part.to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    table, quarantine, cp = (os.path.join(scratch, n) for n in ("readings", "quarantine", "cp"))
+    feeds.merge_uploads_stream(spark, landing, tables.table_path(tables_dir, "readings"), table, quarantine, cp, max_files=1)
+    assert spark.read.parquet(quarantine).where("reason = 'bad_header'").count() == 0
+
+
+def test_an_upsert_stopped_in_the_middle_of_the_swap_loses_nothing(spark, scratch):
+    table, staging = os.path.join(scratch, "table"), os.path.join(scratch, "staging")
+    rows = lambda *r: spark.createDataFrame(list(r), "key int, value string, part int")
+    upsert_partitions(spark, table, rows((1, "a", 0), (2, "b", 0)), ["key"], "part", os.path.join(staging, "0"))
+    change = rows((1, "c", 0))
+    upsert_partitions(spark, table, change, ["key"], "part", os.path.join(staging, "1"))
+    shutil.rmtree(os.path.join(table, "part=0"))  # as when the old partition is gone and the new one not there yet
+    rows((9, "z", 9)).write.mode("append").partitionBy("part").parquet(table)
+    upsert_partitions(spark, table, change, ["key"], "part", os.path.join(staging, "1"))
+    assert {(r["key"], r["value"]) for r in spark.read.parquet(table).collect()} == {(1, "c"), (2, "b"), (9, "z")}

@@ -14,7 +14,7 @@ from gridcast.operators.features import calendar_features
 from gridcast.plans import training_jobs
 from gridcast.plans.fleet import Fleet
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def test_distributed_fit_equals_single_process_fit(spark, scratch):
