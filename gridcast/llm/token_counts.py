@@ -52,7 +52,13 @@ class PieceEncoder:
         pieces = [self._pieces(t) for t in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list({p for each in pieces for p in each} - self._known.keys())
+        new = {p for each in pieces for p in each} - self._known.keys()
+        if not self._spaces_matter:
+            # Normalizing and pre-tokenizing leave plain lower-case letters as they are: the model alone gives their tokens.
+            model, plain = self._tokenizer.model, [p for p in new if p.isascii() and p.isalpha() and p.islower()]
+            self._known.update((p, self._keep([token.id for token in model.tokenize(p)])) for p in plain)
+            new.difference_update(plain)
+        new = list(new)
         for i in range(0, len(new), 4096):
             part = new[i : i + 4096]
             for piece, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
