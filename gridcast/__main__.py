@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--run-dir", help="folder of an earlier run to resume")
         s.add_argument("--blocks", help="comma-separated short building names")
         s.add_argument("--models", help="folder with scalers, drift and networks tables")
+        s.add_argument("--readings-csv", help="headered CSV files to read instead of the readings table")
     s = sub.add_parser("fit", help="fit and publish scalers, drift and networks")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
 
         blocks = args.blocks.split(",") if args.blocks else None
         mode = "backtest" if args.command == "backtest" else "future"
-        print(run_fleet(spark, args.tables, mode, args.run_dir, blocks, models_dir=args.models))
+        print(run_fleet(spark, args.tables, mode, args.run_dir, blocks, models_dir=args.models,
+                        readings_csv=args.readings_csv))
     elif args.command == "fit":
         from gridcast.plans.training_jobs import publish_models
 

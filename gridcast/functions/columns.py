@@ -43,6 +43,20 @@ def add_steps(ts: str | Column, steps: str | Column, step_minutes: int = C.STEP_
     return col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), s, F.lit(0).cast("decimal(18,6)"))
 
 
+# Parts that the rows of one meter are spread over in a join on meter id.
+METER_PARTS = 64
+
+
+def part_of(ts: str | Column = C.TS) -> Column:
+    """The part of its meter's rows that a row belongs to, taken from its timestamp."""
+    return F.pmod(F.xxhash64(col(ts)), F.lit(METER_PARTS)).cast("int")
+
+
+def every_part() -> Column:
+    """One row for each part: lets a row of meter facts join on (meter, part)."""
+    return F.explode(F.sequence(F.lit(0), F.lit(METER_PARTS - 1)))
+
+
 def step_interval(step_minutes: int = C.STEP_MINUTES) -> Column:
     return F.expr(f"make_dt_interval(0, 0, {int(step_minutes)}, 0)")
 

@@ -57,54 +57,57 @@ class Network:
             b_head=np.asarray(row["b_head"], dtype=np.float64).reshape(out * N_GAUGES),
         )
 
-    def final_state(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Runs the cell over the rows of ``x`` (T x n_inputs) from a zero state."""
-        h = np.zeros(self.hidden)
-        c = np.zeros(self.hidden)
-        n = self.hidden
-        pre = x @ self.w_input.T + self.bias
-        for t in range(x.shape[0]):
-            z = pre[t] + self.w_hidden @ h
-            i = _sigmoid(z[:n])
-            f = _sigmoid(z[n : 2 * n])
-            g = np.tanh(z[2 * n : 3 * n])
-            o = _sigmoid(z[3 * n :])
-            c = f * c + i * g
-            h = o * np.tanh(c)
-        return h, c
-
-    def predict_block(self, x: np.ndarray) -> np.ndarray:
-        """One run: ``output_len`` x 3 scaled gauge values after the rows of ``x``."""
-        h, _ = self.final_state(x)
-        return (self.w_head @ h + self.b_head).reshape(self.output_len, N_GAUGES)
+    @property
+    def shape(self) -> tuple[int, int, int, int]:
+        return self.input_len, self.output_len, self.hidden, self.n_inputs
+
+
+def last_states(w_input: np.ndarray, w_hidden: np.ndarray, bias: np.ndarray,
+                windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs each meter's cell over its window (meters x steps x inputs) from a zero state; returns h and c."""
+    n = w_hidden.shape[2]
+    from_input = windows @ w_input.transpose(0, 2, 1) + bias[:, None]
+    h = np.zeros((len(windows), n))
+    c = np.zeros((len(windows), n))
+    for t in range(windows.shape[1]):
+        z = from_input[:, t] + (w_hidden @ h[:, :, None])[:, :, 0]
+        i, f, o = _sigmoid(z[:, :n]), _sigmoid(z[:, n : 2 * n]), _sigmoid(z[:, 3 * n :])
+        c = f * c + i * np.tanh(z[:, 2 * n : 3 * n])
+        h = o * np.tanh(c)
+    return h, c
 
 
-def rollout(net: Network, history: np.ndarray, future_calendar: np.ndarray | None, horizon: int) -> np.ndarray:
-    """Forecasts ``horizon`` x 3 scaled gauges by repeated block prediction.
+def rollout_many(nets: list[Network], history: np.ndarray, future_calendar: np.ndarray, horizon: int) -> np.ndarray:
+    """Forecasts of many meters whose networks have one shape: meters x ``horizon`` x 3 scaled gauges.
 
-    ``history`` holds at least the last ``input_len`` input rows (three scaled
-    gauges, then scaled hour and weekday when the network takes five inputs).
-    While fewer than ``horizon`` steps exist, the produced steps are appended
-    to the history with the calendar inputs of their own timestamps
-    (``future_calendar``, horizon x 2) and the network runs again.
+    ``history`` (meters x steps x inputs) holds the last ``input_len`` input
+    rows: three scaled gauges, then scaled hour and weekday when the networks
+    take five inputs.  While fewer than ``horizon`` steps exist, the produced
+    steps are appended to the history with the calendar inputs of their own
+    timestamps (``future_calendar``, meters x horizon x 2) and the networks
+    run again.
     """
-    window = np.asarray(history, dtype=np.float64)
+    input_len, output_len, _, n_inputs = nets[0].shape
+    w_input, w_hidden, w_head = (np.stack([getattr(net, w) for net in nets]) for w in ("w_input", "w_hidden", "w_head"))
+    bias, b_head = (np.stack([getattr(net, b) for net in nets]) for b in ("bias", "b_head"))
+    window = history
     produced: list[np.ndarray] = []
-    count = 0
-    while count < horizon:
-        block = net.predict_block(window[-net.input_len :])
+    for start in range(0, horizon, output_len):
+        window = window[:, -input_len:]
+        h, _ = last_states(w_input, w_hidden, bias, window)
+        block = ((w_head @ h[:, :, None])[:, :, 0] + b_head).reshape(len(nets), output_len, N_GAUGES)
         produced.append(block)
-        start = count
-        count += block.shape[0]
-        if count >= horizon:
-            break
-        if net.n_inputs > N_GAUGES:
-            cal = future_calendar[start:count]
-            rows = np.concatenate([block, cal], axis=1)
-        else:
-            rows = block
-        window = np.concatenate([window, rows], axis=0)[-net.input_len :]
-    return np.concatenate(produced, axis=0)[:horizon]
+        if start + output_len < horizon:
+            if n_inputs > N_GAUGES:
+                block = np.concatenate([block, future_calendar[:, start : start + output_len]], axis=2)
+            window = np.concatenate([window, block], axis=1)
+    return np.concatenate(produced, axis=1)[:, :horizon]
+
+
+def rollout(net: Network, history: np.ndarray, future_calendar: np.ndarray | None, horizon: int) -> np.ndarray:
+    """:func:`rollout_many` for one meter: ``horizon`` x 3 scaled gauges."""
+    calendar = np.empty((horizon, 2)) if future_calendar is None else np.asarray(future_calendar, dtype=np.float64)
+    return rollout_many([net], np.asarray(history, dtype=np.float64)[None], calendar[None], horizon)[0]
 
 
 def final_states(net: Network, data: np.ndarray, origins: np.ndarray) -> np.ndarray:

@@ -11,17 +11,18 @@ the JVM, and no group larger than the network's input window is collected.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast import config as C
 from gridcast.functions.columns import add_steps, epoch_micros, unscaled
 from gridcast.functions import lstm as lstm_module
-from gridcast.functions.lstm import N_GAUGES, Network, rollout
+from gridcast.functions.lstm import N_GAUGES, Network, rollout_many
 from gridcast.functions.shipping import ship_with_tasks
 
 
@@ -90,48 +91,48 @@ FORECAST_SCHEMA = T.StructType(
 )
 
 
-def _matrix(items, fields) -> np.ndarray:
-    """Array of structs (dicts or Rows) to a float matrix; NULL becomes NaN."""
-    rows = []
-    for x in items:
-        if isinstance(x, dict):
-            rows.append([x.get(f) for f in fields])
-        else:
-            rows.append(list(x))
-    return np.array(rows, dtype=np.float64).reshape(len(rows), len(fields))
+# Inputs of one step, in the networks' order.
+STEP_INPUTS = (*C.GAUGES, "hour_scaled", "weekday_scaled")
+CALENDAR_INPUTS = STEP_INPUTS[N_GAUGES:]
+# Meters whose weights are stacked at once.
+STACKED_METERS = 256
 
 
-_WINDOW_FIELDS = ("pos", "activepower", "totalpowerfactor", "voltaje_promedio", "hour_scaled", "weekday_scaled")
-_CALENDAR_FIELDS = ("step", "hour_scaled", "weekday_scaled")
+def _flat_rows(order: str, columns: Sequence[str]) -> Column:
+    """The group's rows in ``order`` as one flat array, row after row."""
+    rows = F.sort_array(F.collect_list(F.struct(order, *columns)))
+    return F.flatten(F.transform(rows, lambda r: F.array(*[r[c] for c in columns])))
+
+
+def _matrix(values, width: int) -> np.ndarray:
+    """A flat array as rows of ``width`` values; NULL becomes NaN."""
+    return np.asarray(values, dtype=np.float64).reshape(-1, width)
 
 
 def _forecast_batches(horizon: int):
-    key = C.KEY
+    """Runs all meters of a batch whose networks have the same shape together."""
 
     def run(batches):
         for pdf in batches:
-            out_keys, out_steps, out_vals = [], [], []
-            for row in pdf.itertuples(index=False):
-                r = row._asdict()
-                net = Network.from_row(r)
-                hist = _matrix(r["window"], _WINDOW_FIELDS)
-                # columns: pos, three gauges, hour, weekday -> keep the inputs
-                feats = hist[:, 1 : 1 + net.n_inputs]
-                cal = r["future_calendar"]
-                future_cal = None
-                if net.n_inputs > N_GAUGES and cal is not None:
-                    future_cal = _matrix(cal, _CALENDAR_FIELDS)[:, 1:]
-                y = rollout(net, feats, future_cal, horizon)
-                out_keys += [r[key]] * y.shape[0]
-                out_steps += list(range(1, y.shape[0] + 1))
-                out_vals.append(y)
-            if out_keys:
-                vals = np.concatenate(out_vals, axis=0)
-                vals = np.where(np.isfinite(vals), vals, np.nan)
-                yield pd.DataFrame(
-                    {key: out_keys, "step": np.asarray(out_steps, dtype=np.int32),
-                     "g0": vals[:, 0], "g1": vals[:, 1], "g2": vals[:, 2]}
-                )
+            alike: dict[tuple, list] = {}
+            for row in pdf.to_dict("records"):
+                net = Network.from_row(row)
+                history = _matrix(row["window"], len(STEP_INPUTS))[:, : net.n_inputs]
+                calendar = np.full((horizon, len(CALENDAR_INPUTS)), np.nan)
+                if row["future_calendar"] is not None:
+                    calendar = _matrix(row["future_calendar"], len(CALENDAR_INPUTS))
+                alike.setdefault((net.shape, len(history)), []).append((row[C.KEY], net, history, calendar))
+            for meters in alike.values():
+                for first in range(0, len(meters), STACKED_METERS):
+                    keys, nets, histories, calendars = zip(*meters[first : first + STACKED_METERS])
+                    values = rollout_many(list(nets), np.stack(histories), np.stack(calendars), horizon).reshape(-1, N_GAUGES)
+                    values = np.where(np.isfinite(values), values, np.nan)
+                    yield pd.DataFrame(
+                        {C.KEY: np.repeat(np.array(keys, dtype=object), horizon),
+                         "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(keys)),
+                         "g0": values[:, 0], "g1": values[:, 1], "g2": values[:, 2]}
+                    )
+
     return run
 
 
@@ -148,22 +149,12 @@ def network_forecast(
     ``future_calendar``: entity_id, step, hour_scaled, weekday_scaled for the
     ``horizon`` steps after the origin (only read for five-input networks).
     """
-    window = inputs.groupBy(C.KEY).agg(
-        F.sort_array(
-            F.collect_list(F.struct("pos", *C.GAUGES, "hour_scaled", "weekday_scaled"))
-        ).alias("window")
-    )
-    packed = window.join(networks, C.KEY)
-    if future_calendar is not None:
-        cal = future_calendar.groupBy(C.KEY).agg(
-            F.sort_array(F.collect_list(F.struct("step", "hour_scaled", "weekday_scaled"))).alias("future_calendar")
-        )
-        packed = packed.join(cal, C.KEY, "left")
+    packed = inputs.groupBy(C.KEY).agg(_flat_rows("pos", STEP_INPUTS).alias("window")).join(networks, C.KEY)
+    if future_calendar is None:
+        packed = packed.withColumn("future_calendar", F.lit(None).cast("array<double>"))
     else:
-        packed = packed.withColumn(
-            "future_calendar",
-            F.lit(None).cast("array<struct<step:int,hour_scaled:double,weekday_scaled:double>>"),
-        )
+        calendar = future_calendar.groupBy(C.KEY).agg(_flat_rows("step", CALENDAR_INPUTS).alias("future_calendar"))
+        packed = packed.join(calendar, C.KEY, "left")
     ship_with_tasks(lstm_module, sys.modules[__name__])
     out = packed.mapInPandas(_forecast_batches(horizon), FORECAST_SCHEMA)
     longf = out.unpivot([C.KEY, "step"], ["g0", "g1", "g2"], "g", "scaled")

@@ -10,11 +10,11 @@ whose cross-chunk carry is a window over one summary row per chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.functions.columns import add_steps, epoch_micros
+from gridcast.functions.columns import add_steps, epoch_micros, every_part, part_of
 
 
 # Grid steps per chunk: the unit of parallel work inside one meter's series.
@@ -37,27 +37,25 @@ def regular_grid(distinct: DataFrame, profile: DataFrame, step_minutes: int = C.
     The steps are generated in chunks of ``chunk_steps``: one row per
     (meter, chunk) is spread over the cluster first and only then expanded,
     so a meter whose grid is huge (a lone reading years before the rest)
-    is generated by many tasks, and readings are joined on (meter, idx).
+    is generated by many tasks.  Readings are joined on (meter, timestamp):
+    a regular meter's timestamps are exactly steps of its grid, and the rows
+    of an id that many devices share stay spread over the cluster.
     """
-    step_micros = step_minutes * 60 * 1_000_000
-    regular = profile.where(F.col("regular")).select(C.KEY, "first_us", "start", "n")
-    r = distinct.join(regular.select(C.KEY, "first_us"), C.KEY).select(
-        C.KEY,
-        F.floor((epoch_micros(C.TS) - F.col("first_us")) / F.lit(step_micros)).cast("bigint").alias("idx"),
-        *C.MEASURES,
-        F.lit(True).alias("observed"),
-    )
+    regular = profile.where(F.col("regular")).select(C.KEY, "start", "n")
+    r = distinct.select(C.KEY, C.TS, *C.MEASURES, F.lit(True).alias("observed"))
     chunks = regular.select(
         C.KEY, "start", "n",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / F.lit(chunk_steps)).cast("bigint"))).alias("chunk"),
     ).repartition(C.KEY, "chunk")
     lo = F.col("chunk") * F.lit(chunk_steps)
     hi = F.least(lo + F.lit(chunk_steps), F.col("n")) - 1
-    skeleton = chunks.select(C.KEY, "start", "n", F.explode(F.sequence(lo, hi)).alias("idx"))
-    g = skeleton.join(r, [C.KEY, "idx"], "left")
+    skeleton = chunks.select(C.KEY, "start", "n", F.explode(F.sequence(lo, hi)).alias("idx")).select(
+        C.KEY, add_steps(F.col("start"), F.col("idx"), step_minutes).alias(C.TS), "idx", "n"
+    )
+    g = skeleton.join(r, [C.KEY, C.TS], "left")
     return g.select(
         C.KEY,
-        add_steps(F.col("start"), F.col("idx"), step_minutes).alias(C.TS),
+        C.TS,
         *C.MEASURES,
         F.col("idx").cast("bigint").alias("idx"),
         F.col("n").cast("bigint").alias("n"),
@@ -98,9 +96,9 @@ def order_series(grid: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
     )
 
 
-def split_columns(n: str = "n", idx: str = "idx", test_fraction: float = C.TEST_FRACTION):
+def split_columns(n: str = "n", idx: str = "idx", test_fraction: float | Column = C.TEST_FRACTION):
     """(n_test, n_train, segment, step) expressions of the chronological holdout."""
-    n_test = F.floor(F.lit(float(test_fraction)) * F.col(n)).cast("bigint")
+    n_test = F.floor(F.lit(test_fraction) * F.col(n)).cast("bigint")
     n_train = F.col(n) - n_test
     is_train = F.col(idx) < n_train
     segment = F.when(is_train, F.lit("train")).otherwise(F.lit("test"))
@@ -108,7 +106,7 @@ def split_columns(n: str = "n", idx: str = "idx", test_fraction: float = C.TEST_
     return n_test, n_train, segment, step
 
 
-def holdout_split(grid: DataFrame, test_fraction: float = C.TEST_FRACTION) -> DataFrame:
+def holdout_split(grid: DataFrame, test_fraction: float | Column = C.TEST_FRACTION) -> DataFrame:
     """Grid rows marked train or test, with the 1-based test step.
 
     The last floor(fraction * n) rows are test; gaps count in n.
@@ -198,12 +196,16 @@ def observed_positions(distinct: DataFrame, profile: DataFrame, step_micros: int
     """The readings of regular meters with their grid position.
 
     Columns: entity_id, timestamp, idx, four measures, observed (always
-    true), so it can stand in for the observed rows of a grid.
+    true), so it can stand in for the observed rows of a grid, and the
+    meter's start and n (grid rows).  The join is on meter and part, so an id
+    that many devices share isn't one task's work.
     """
-    regular = profile.where(F.col("regular")).select(C.KEY, "first_us")
-    return distinct.join(regular, C.KEY).select(
+    regular = profile.where(F.col("regular")).select(C.KEY, "first_us", "start", "n", every_part().alias("part"))
+    return distinct.withColumn("part", part_of()).join(regular, [C.KEY, "part"]).select(
         C.KEY,
         C.TS,
+        "start",
+        "n",
         F.floor((epoch_micros(C.TS) - F.col("first_us")) / F.lit(step_micros)).cast("bigint").alias("idx"),
         *C.MEASURES,
         F.lit(True).alias("observed"),

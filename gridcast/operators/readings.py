@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.functions.columns import epoch_micros, is_missing
+from gridcast.functions.columns import epoch_micros, every_part, is_missing, part_of
 
 READING_VALUE_COLUMNS = (C.KEY, C.TS) + C.MEASURES
 
@@ -110,15 +110,15 @@ def off_grid_readings(clean: DataFrame, step_micros: int = C.STEP_MICROS) -> Dat
     """Distinct (meter, timestamp) pairs off the meter's own 10-minute clock.
 
     offset_seconds is the distance from the meter's first timestamp modulo
-    the step, in whole seconds.  The per-meter first timestamp is a small
-    table joined back; adaptive execution broadcasts it when it is small and
-    splits the hot meter's partition otherwise.
+    the step, in whole seconds.  The per-meter first timestamp is joined back
+    on meter and part, so an id that many devices share isn't one task's work.
     """
     ts = clean.select(C.KEY, C.TS).distinct().withColumn("us", epoch_micros(C.TS))
-    first = ts.groupBy(C.KEY).agg(F.min("us").alias("first_us"))
+    first = ts.groupBy(C.KEY).agg(F.min("us").alias("first_us")).select("*", every_part().alias("part"))
     rem = F.pmod(F.col("us") - F.col("first_us"), F.lit(step_micros))
     return (
-        ts.join(first, C.KEY)
+        ts.withColumn("part", part_of())
+        .join(first, [C.KEY, "part"])
         .where(rem != 0)
         .select(C.KEY, C.TS, F.floor(rem / F.lit(1_000_000)).cast("int").alias("offset_seconds"))
     )

@@ -27,15 +27,17 @@ class Fleet:
     ``blocks`` optionally limits the readings to the named buildings (short
     names, matched exactly after adding the meter id prefix).  ``models_dir``
     holds the scalers, drift and networks tables when they are not next to
-    the readings (for example freshly fitted ones).
+    the readings (for example freshly fitted ones).  ``readings_csv`` names
+    headered CSV files to read instead of the readings table.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, blocks: Sequence[str] | None = None,
                  test_fraction: float = C.TEST_FRACTION, horizon: int = C.HORIZON,
-                 models_dir: str | None = None):
+                 models_dir: str | None = None, readings_csv: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.models_dir = models_dir or tables_dir
+        self.readings_csv = readings_csv
         self.blocks = None if blocks is None else sorted(set(blocks))
         self.test_fraction = test_fraction
         self.horizon = horizon
@@ -44,7 +46,10 @@ class Fleet:
     @cached_property
     def raw(self) -> DataFrame:
         """Readings as stored (NaN kept), limited to the selected meters."""
-        df = tables.read_table(self.spark, self.tables_dir, "readings").select(*C.READING_COLUMNS)
+        if self.readings_csv is None:
+            df = tables.read_table(self.spark, self.tables_dir, "readings").select(*C.READING_COLUMNS)
+        else:
+            df = tables.scan_readings_csv(self.spark, self.readings_csv)
         if self.blocks is not None:
             ids = [C.ENTITY_PREFIX + b for b in self.blocks]
             df = df.where(F.col(C.KEY).isin(ids))
@@ -141,6 +146,11 @@ class Fleet:
     def split(self) -> DataFrame:
         return grid.holdout_split(self.grid, self.test_fraction)
 
+    @cached_property
+    def observed_split(self) -> DataFrame:
+        """The observed rows of :attr:`split`, without generating the grid."""
+        return grid.holdout_split(self.positions, self.test_fraction)
+
     @cached_property
     def filled_history(self) -> DataFrame:
         """Whole grid, gauges filled as one segment (next-day forecast input)."""
@@ -202,8 +212,7 @@ class Fleet:
 
         Backtest: train rows filled on their own; future: the whole grid.
         """
-        h = self.history_rows(mode)
-        h = h.join(self.ok(mode), C.KEY, "left_semi").select(C.KEY, C.TS, "idx", "n", *C.GAUGES)
+        h = self.history_rows(mode).select(C.KEY, C.TS, "idx", "n", *C.GAUGES)
         h = features.scale_gauges(h, self.targets)
         return features.attach_covariates(h, self.covariates)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast import config as C
 from gridcast.operators import metrics
-from gridcast.plans.fleet import Fleet
+from gridcast.plans.meter_facts import fleet_with_facts
 from gridcast.plans.fleet_run import read_scorecard, run_fleet
 from gridcast.plans.model_jobs import aligned_pairs
 
@@ -47,4 +47,4 @@ def error_quantiles(per_meter: DataFrame, quantiles=QUANTILES, accuracy: int = Q
 
 def fleet_error_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet distribution of backtest errors: MAPE quantiles per measure."""
-    return error_quantiles(metrics.mape(aligned_pairs(Fleet(spark, tables_dir))))
+    return error_quantiles(metrics.mape(aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST))))

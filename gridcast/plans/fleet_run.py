@@ -43,6 +43,7 @@ from gridcast.operators.fill import fill_range as fill_gaps_in_range
 from gridcast.operators.grid import split_columns
 from gridcast.operators.readings import measures_long
 from gridcast.plans.fleet import Fleet
+from gridcast.plans.meter_facts import MetersFleet, meters_table
 from gridcast.session import completed_steps, mark_completed, new_run_dir
 
 METRIC_COLUMNS = tuple(f"mape_{m}" for m in C.MEASURES) + ("wape_activepower", "confidence")
@@ -54,7 +55,7 @@ class _PreparedFleet(Fleet):
     """A :class:`Fleet` whose per-meter facts and grid come from a run's tables."""
 
     def __init__(self, base: Fleet, meters: DataFrame, prepared: DataFrame, mode: str):
-        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir)
+        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir, base.readings_csv)
         self._meters = meters
         self._prepared = prepared
         self._mode = mode
@@ -112,48 +113,6 @@ class _PreparedFleet(Fleet):
         return s.where(F.col("idx") >= F.col("n") - context_steps)
 
 
-class _MetersFleet(Fleet):
-    """A :class:`Fleet` whose status and profile come from a run's meters table.
-
-    Only meters that are ok in the run's mode keep a profile row, so the
-    grid and its filling are built for those meters alone.
-    """
-
-    def __init__(self, base: Fleet, meters: DataFrame, mode: str):
-        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir)
-        self._meters = meters
-        self._mode = mode
-
-    @cached_property
-    def status(self) -> DataFrame:
-        return self._meters.select(F.lit(self._mode).alias("mode"), C.KEY, "block", "status", "grid_rows")
-
-    @cached_property
-    def profile(self) -> DataFrame:
-        return self._meters.where(F.col("status") == C.STATUS_OK).select(
-            C.KEY, "start", "end", "n", "first_us", "regular"
-        )
-
-
-def _meters_table(fleet: Fleet, mode: str) -> DataFrame:
-    st = fleet.status.where(F.col("mode") == mode).select(C.KEY, "block", "status", "grid_rows")
-    prof = fleet.profile.select(C.KEY, "regular", "start", "end", "n", "first_us")
-    cov = fleet.covariates.select(C.KEY, F.lit(True).alias("_cov"))
-    last = fleet.last_observed.select(C.KEY, F.col("value").alias("last_counter"))
-    j = st.join(prof, C.KEY, "left").join(cov, C.KEY, "left").join(last, C.KEY, "left")
-    if mode == C.MODE_BACKTEST:
-        j = j.join(fleet.notes, "block", "left")
-    else:
-        j = j.withColumn("note", F.lit(None).cast("string"))
-    return j.select(
-        C.KEY, "block", "status", "grid_rows",
-        F.coalesce(F.col("regular"), F.lit(False)).alias("regular"),
-        "start", "end", "n", "first_us",
-        F.col("_cov").isNotNull().alias("uses_covariates"),
-        "last_counter", "note",
-    )
-
-
 def _prepared_rows(fleet: Fleet, mode: str, context_steps: int) -> DataFrame:
     """Filled grid rows a forecast of ``mode`` reads, for ok meters.
 
@@ -242,18 +201,22 @@ def run_fleet(
     blocks: Sequence[str] | None = None,
     context_steps: int = C.CONTEXT_STEPS,
     models_dir: str | None = None,
+    readings_csv: str | None = None,
 ) -> str:
     """Runs (or resumes) a fleet backtest or next-day forecast; returns the run folder.
 
     Pass the ``run_dir`` of an interrupted run to resume it: finished steps
     are skipped and nothing is written twice.  The other arguments must then
-    be those of the first call.
+    be those of the first call.  ``readings_csv`` names headered CSV files to
+    forecast from instead of the readings table.
     """
     if mode not in (C.MODE_BACKTEST, C.MODE_FUTURE):
         raise ValueError(f"mode must be {C.MODE_BACKTEST!r} or {C.MODE_FUTURE!r}")
     run_dir = run_dir or new_run_dir(spark, f"fleet-{mode}")
-    fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir)
-    _check_request(spark, run_dir, {"tables": tables_dir, "mode": mode, "blocks": fleet.blocks, "context_steps": context_steps, "models": models_dir})
+    fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir, readings_csv=readings_csv)
+    request = {"tables": tables_dir, "mode": mode, "blocks": fleet.blocks, "context_steps": context_steps,
+               "models": models_dir, "readings_csv": readings_csv}
+    _check_request(spark, run_dir, request)
     done = completed_steps(spark, run_dir)
 
     def step(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
@@ -263,8 +226,8 @@ def run_fleet(
             mark_completed(spark, run_dir, name)
         return spark.read.parquet(path)
 
-    meters = step("meters", lambda: _meters_table(fleet, mode))
-    prepared = step("prepared", lambda: _prepared_rows(_MetersFleet(fleet, meters, mode), mode, context_steps))
+    meters = step("meters", lambda: meters_table(fleet, mode))
+    prepared = step("prepared", lambda: _prepared_rows(MetersFleet(fleet, meters, mode), mode, context_steps))
     ready = _PreparedFleet(fleet, meters, prepared, mode)
     ready.use_forecast(step("forecast", lambda: _PreparedFleet(fleet, meters, prepared, mode).gauge_forecast(mode)))
     step("series", lambda: _series(ready, mode, context_steps))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.functions.columns import scaled
+from gridcast.functions.columns import add_steps, scaled
 from gridcast.operators import metrics, models
+from gridcast.operators.grid import holdout_split
 from gridcast.plans.fleet import Fleet
+from gridcast.plans.meter_facts import fleet_with_facts
 
 
 def model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,26 +37,34 @@ def meter_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fleet(spark, tables_dir).status
 
 
-def train_fit_columns(fleet: Fleet) -> DataFrame:
-    """Per meter over train rows: last and first non-NULL counter values and positions."""
-    tr = fleet.split.where(F.col("segment") == "train")
+def fitted_lines(train: DataFrame, by: tuple[str, ...] = (C.KEY,)) -> DataFrame:
+    """anchor (last counter value) and slope per step between the first and the last value of observed train rows.
+
+    The slope is NULL with fewer than two values.  The output also has the
+    time of the last train step, train_end, which need not be observed.
+    """
     v = F.col(C.COUNTER)
-    has = v.isNotNull()
-    return tr.groupBy(C.KEY).agg(
-        F.max_by(v, F.when(has, F.col("idx"))).alias("v_last"),
-        F.max(F.when(has, F.col("idx"))).alias("i_last"),
-        F.min_by(v, F.when(has, F.col("idx"))).alias("v_first"),
-        F.min(F.when(has, F.col("idx"))).alias("i_first"),
-        F.max(F.col("idx")).alias("last_train_idx"),
-        F.max_by(F.col(C.TS), F.col("idx")).alias("train_end"),
+    at = F.when(v.isNotNull(), F.col("idx"))
+    t = train.groupBy(*by).agg(
+        F.max_by(v, at).alias("v_last"),
+        F.max(at).alias("i_last"),
+        F.min_by(v, at).alias("v_first"),
+        F.min(at).alias("i_first"),
+        F.min("start").alias("start"),
+        F.min("n_train").alias("n_train"),
+    )
+    slope = (F.col("v_last") - F.col("v_first")) / (F.col("i_last") - F.col("i_first"))
+    return t.select(
+        *by,
+        F.col("v_last").alias("anchor"),
+        F.when(F.col("i_last") > F.col("i_first"), slope).alias("slope"),
+        add_steps("start", F.col("n_train") - 1).alias("train_end"),
     )
 
 
 def fitted_drift(fleet: Fleet) -> DataFrame:
-    """entity_id, anchor, slope fitted on train rows (NULL slope with < 2 values)."""
-    t = train_fit_columns(fleet)
-    slope = F.when(F.col("i_last") > F.col("i_first"), (F.col("v_last") - F.col("v_first")) / (F.col("i_last") - F.col("i_first")))
-    return t.select(C.KEY, F.col("v_last").alias("anchor"), slope.alias("slope"), "train_end")
+    """entity_id, anchor, slope, train_end of every regular meter, fitted on train rows."""
+    return fitted_lines(fleet.observed_split.where(F.col("segment") == "train"))
 
 
 def drift_anchor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +80,7 @@ def drift_anchor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scaler_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of training gauge values the stored scaler maps outside [0, 1]."""
     f = Fleet(spark, tables_dir)
-    tr = f.split.where(F.col("segment") == "train").select(C.KEY, *C.GAUGES)
+    tr = f.observed_split.where(F.col("segment") == "train").select(C.KEY, *C.GAUGES)
     longv = tr.unpivot([C.KEY], list(C.GAUGES), "variable", "x").where(F.col("x").isNotNull())
     t = f.targets.select(
         C.KEY,
@@ -79,7 +91,7 @@ def scaler_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     outside = (F.col("span") == 0) | (s < 0) | (s > 1)
     g = j.groupBy(C.KEY, "variable").agg(F.count(F.lit(1)).alias("values"), F.count_if(outside).alias("outside"))
     # Meters with a grid and a full scaler but no train value of a gauge.
-    base = f.split.select(C.KEY).distinct().join(t.select(C.KEY, "variable"), C.KEY)
+    base = f.regular_ids.join(t.select(C.KEY, "variable"), C.KEY)
     out = base.join(g, [C.KEY, "variable"], "left")
     values = F.coalesce(F.col("values"), F.lit(0)).cast("bigint")
     outside_n = F.coalesce(F.col("outside"), F.lit(0)).cast("bigint")
@@ -104,17 +116,17 @@ def drift_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_input_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scaled rows the next-day network reads for each meter."""
-    return Fleet(spark, tables_dir).input_window(C.MODE_FUTURE)
+    return fleet_with_facts(spark, tables_dir, C.MODE_FUTURE).input_window(C.MODE_FUTURE)
 
 
 def lstm_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next 144 steps of the three gauges per meter from its stored network."""
-    return Fleet(spark, tables_dir).gauge_forecast(C.MODE_FUTURE)
+    return fleet_with_facts(spark, tables_dir, C.MODE_FUTURE).gauge_forecast(C.MODE_FUTURE)
 
 
 def backtest_gauge_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First holdout day of the three gauges forecast from the train end."""
-    return Fleet(spark, tables_dir).gauge_forecast(C.MODE_BACKTEST)
+    return fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST).gauge_forecast(C.MODE_BACKTEST)
 
 
 def aligned_pairs(fleet: Fleet) -> DataFrame:
@@ -131,17 +143,17 @@ def aligned_pairs(fleet: Fleet) -> DataFrame:
 
 def align_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each backtest forecast value paired with the actual at the same step."""
-    return aligned_pairs(Fleet(spark, tables_dir))
+    return aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST))
 
 
 def holdout_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE of the backtest day per meter and measure."""
-    return metrics.mape(aligned_pairs(Fleet(spark, tables_dir)))
+    return metrics.mape(aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST)))
 
 
 def holdout_wape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WAPE of backtest active power per meter."""
-    pairs = aligned_pairs(Fleet(spark, tables_dir)).where(F.col("variable") == "activepower")
+    pairs = aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST)).where(F.col("variable") == "activepower")
     return metrics.wape(pairs)
 
 
@@ -157,59 +169,43 @@ def annotate_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.join(f.notes, "block", "left").select(C.KEY, "block", "note")
 
 
-def energy_fit_pairs(fleet: Fleet, test_fraction: float) -> DataFrame:
-    """Fitted-drift energy forecast against raw actuals over the first 144 test steps."""
-    from gridcast.operators.grid import holdout_split
-
-    split = holdout_split(fleet.grid, test_fraction)
-    tr = split.where(F.col("segment") == "train")
-    v = F.col(C.COUNTER)
-    has = v.isNotNull()
-    fit = tr.groupBy(C.KEY).agg(
-        F.max_by(v, F.when(has, F.col("idx"))).alias("v_last"),
-        F.max(F.when(has, F.col("idx"))).alias("i_last"),
-        F.min_by(v, F.when(has, F.col("idx"))).alias("v_first"),
-        F.min(F.when(has, F.col("idx"))).alias("i_first"),
-    )
-    slope = F.when(F.col("i_last") > F.col("i_first"), (F.col("v_last") - F.col("v_first")) / (F.col("i_last") - F.col("i_first")))
-    fit = fit.select(C.KEY, F.col("v_last").alias("anchor"), slope.alias("slope"))
-    test = split.where((F.col("segment") == "test") & (F.col("step") <= fleet.horizon)).select(
-        C.KEY, "step", "n_test", F.col(C.COUNTER).alias("actual")
+def energy_fit_errors(fleet: Fleet, fractions: Sequence[float]) -> DataFrame:
+    """entity_id, fraction, mape, actuals of a fitted-drift forecast of the first test steps.
+
+    One pass serves all fractions.  Only observed rows count, so a meter
+    without a reading on its test day has no row.
+    """
+    each = F.explode(F.array(*[F.lit(float(x)) for x in fractions])).alias("fraction")
+    rows = fleet.positions.select(C.KEY, "start", "idx", "n", C.COUNTER, each)
+    rows = holdout_split(rows, F.col("fraction"))
+    by = (C.KEY, "fraction")
+    lines = fitted_lines(rows.where(F.col("segment") == "train"), by)
+    test = rows.where((F.col("segment") == "test") & (F.col("step") <= fleet.horizon))
+    pairs = test.join(lines, list(by)).select(
+        *by, F.col(C.COUNTER).alias("actual"), (F.col("anchor") + F.col("slope") * F.col("step")).alias("predicted")
     )
-    j = test.join(fit, C.KEY, "left")
-    return j.select(C.KEY, "step", "n_test", "actual", (F.col("anchor") + F.col("slope") * F.col("step")).alias("predicted"))
+    counts = pairs.groupBy(*by).agg(F.count("actual").cast("int").alias("actuals"))
+    return metrics.mape(pairs, by).join(counts, list(by)).select(*by, "mape", "actuals")
 
 
 def energy_holdout_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter, MAPE of a fitted-drift 24-hour energy forecast on the holdout day."""
     f = Fleet(spark, tables_dir)
-    pairs = energy_fit_pairs(f, f.test_fraction).join(
-        f.profile.where(F.col("n") >= C.MIN_BACKTEST_ROWS).select(C.KEY), C.KEY, "left_semi"
+    long_enough = f.profile.where(F.col("n") >= C.MIN_BACKTEST_ROWS).select(C.KEY)
+    errors = energy_fit_errors(f, [f.test_fraction])
+    return long_enough.join(errors, C.KEY, "left").select(
+        C.KEY, "mape", F.coalesce(F.col("actuals"), F.lit(0)).alias("actuals")
     )
-    m = metrics.mape(pairs, by=(C.KEY,))
-    counts = pairs.groupBy(C.KEY).agg(F.count(F.col("actual")).cast("int").alias("actuals"))
-    return m.join(counts, C.KEY).select(C.KEY, "mape", "actuals")
 
 
 def energy_mape_by_fraction(spark: SparkSession, tables_dir: str, fractions=(0.05, 0.10, 0.15)) -> DataFrame:
     """The fitted-drift energy backtest at several holdout fractions."""
     f = Fleet(spark, tables_dir)
-    parts = []
-    for frac in fractions:
-        pairs = energy_fit_pairs(f, frac)
-        m = metrics.mape(pairs, by=(C.KEY,))
-        n = f.profile.where(F.col("regular")).select(
-            C.KEY, F.floor(F.lit(float(frac)) * F.col("n")).cast("bigint").alias("n_test")
-        )
-        parts.append(
-            n.join(m, C.KEY, "left").select(
-                C.KEY,
-                F.lit(float(frac)).alias("fraction"),
-                "n_test",
-                F.when(F.col("n_test") >= f.horizon, F.col("mape")).alias("mape"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    each = F.explode(F.array(*[F.lit(float(x)) for x in fractions])).alias("fraction")
+    meters = f.profile.where(F.col("regular")).select(C.KEY, "n", each)
+    return meters.join(energy_fit_errors(f, fractions), [C.KEY, "fraction"], "left").select(
+        C.KEY,
+        "fraction",
+        F.floor(F.col("fraction") * F.col("n")).cast("bigint").alias("n_test"),
+        F.when(F.floor(F.col("fraction") * F.col("n")) >= f.horizon, F.col("mape")).alias("mape"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config as C
+from gridcast.functions.columns import every_part, part_of
 from gridcast.operators import features, grid, readings
 from gridcast.plans.fleet import Fleet
 from gridcast.sources import tables
@@ -30,7 +31,7 @@ def select_entities(spark: SparkSession, tables_dir: str, blocks: Sequence[str]
     """Readings of the meters named by short building names (exact match).
 
     Without ``blocks``, every building with a stored scaler is selected (a
-    semi-join on meter id).  A caller's list becomes an ``IN`` filter that
+    semi-join on meter id and part of its rows).  A caller's list becomes an ``IN`` filter that
     reaches the Parquet scan.
     """
     clean = scan_readings(spark, tables_dir)
@@ -40,8 +41,9 @@ def select_entities(spark: SparkSession, tables_dir: str, blocks: Sequence[str]
             .where(F.col(C.KEY).startswith(C.ENTITY_PREFIX))
             .select(C.KEY)
             .distinct()
+            .select(C.KEY, every_part().alias("part"))
         )
-        return clean.join(ids, C.KEY, "left_semi")
+        return clean.withColumn("part", part_of()).join(ids, [C.KEY, "part"], "left_semi").drop("part")
     ids = sorted({C.ENTITY_PREFIX + b for b in blocks})
     return clean.where(F.col(C.KEY).isin(ids))
 

@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from gridcast import config as C
 from gridcast import config as config_module
 from gridcast.functions import lstm as lstm_module
-from gridcast.functions.columns import scaled
+from gridcast.functions.columns import add_steps, scaled
 from gridcast.functions.shipping import ship_with_tasks
 from gridcast.operators.features import calendar_features
+from gridcast.operators.grid import split_columns
 from gridcast.plans.fleet import Fleet
 from gridcast.plans.model_jobs import fitted_drift
 from gridcast.session import completed_steps, mark_completed, new_run_dir
@@ -42,6 +43,9 @@ NETWORK_SCHEMA = T.StructType(
 )
 
 
+WEEK_STEPS = 7 * 24 * 60 // C.STEP_MINUTES
+
+
 def _min_max_rows(df: DataFrame, columns, kind: str) -> DataFrame:
     """shift = min, span = max - min (1 when equal) per meter and column; NULL without values."""
     aggs = []
@@ -67,10 +71,14 @@ def _min_max_rows(df: DataFrame, columns, kind: str) -> DataFrame:
 
 def fitted_scalers(fleet: Fleet, with_calendar: bool = False) -> DataFrame:
     """Min-max scalers of the gauges (and optionally calendar inputs) on train rows."""
-    train = fleet.split.where(F.col("segment") == "train")
+    train = fleet.observed_split.where(F.col("segment") == "train")
     out = _min_max_rows(train.select(C.KEY, *C.GAUGES), C.GAUGES, "target")
     if with_calendar:
-        cal = calendar_features(train.select(C.KEY, C.TS)).select(C.KEY, *C.CALENDAR)
+        # Hours and weekdays repeat after a week, so its steps give the range of any longer segment.
+        n_train = split_columns(test_fraction=fleet.test_fraction)[1]
+        last = F.least(n_train, F.lit(WEEK_STEPS)) - 1
+        week = fleet.profile.where(F.col("regular")).select(C.KEY, "start", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("idx"))
+        cal = calendar_features(week.select(C.KEY, add_steps("start", "idx").alias(C.TS))).select(C.KEY, *C.CALENDAR)
         out = out.unionByName(_min_max_rows(cal, C.CALENDAR, "covariate"))
     return out
 
@@ -200,9 +208,13 @@ def publish_models(spark: SparkSession, tables_dir: str, models_dir: str, blocks
     """Fits and writes scalers, drift and networks tables into ``models_dir``.
 
     Each table is written once; a restarted job skips tables already written.
+    A folder whose fit has finished is refused, since newer readings would be
+    ignored there.
     """
     fleet = Fleet(spark, tables_dir, blocks)
     done = completed_steps(spark, models_dir)
+    if "networks" in done:
+        raise ValueError(f"{models_dir} holds finished models; use another folder")
     scalers_path = tables.table_path(models_dir, "scalers")
     if "scalers" not in done:
         fitted_scalers(fleet, with_calendar=True).write.mode("overwrite").parquet(scalers_path)

@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from gridcast.functions.lstm import Network, fit_network, rollout
+from gridcast.functions.lstm import Network, fit_network, last_states, rollout
 from gridcast.plans import model_jobs
 from gridcast.plans import reference_sql as sql
 from gridcast.testing.compare import duckdb_tables
@@ -61,7 +61,8 @@ def plain_forecast(row, history, calendar, horizon=144):
 def test_one_unit_cell():
     net = Network(3, 1, 1, 1, np.array([[0.1], [0.2], [0.3], [0.4]]), np.array([[0.5], [0.6], [0.7], [0.8]]),
                   np.array([0.0, 1.0, 0.0, 0.0]), np.zeros((3, 1)), np.zeros(3))
-    h, c = net.final_state(np.array([[0.0], [0.5], [1.0]]))
+    window = np.array([[0.0], [0.5], [1.0]])
+    (h,), (c,) = last_states(net.w_input[None], net.w_hidden[None], net.bias[None], window[None])
     assert h[0] == pytest.approx(0.1357106632354673, abs=1e-15)
     assert c[0] == pytest.approx(0.2275301622128646, abs=1e-15)
     assert 2 * h[0] + 0.1 == pytest.approx(0.3714213264709346, abs=1e-15)
