@@ -7,7 +7,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
@@ -19,6 +19,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_HASHES = 32, 6
 # Documents and shingles that one task compares with each other; larger groups of candidates are split.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
+# Documents of a split group that every block is compared with, so that most copies are connected before blocks meet.
+PIVOTS = 8
 # Hashes compared before the next look at a pair, and the chance at which a pair over the threshold may be given up.
 BATCH_HASHES, MISS_PROBABILITY = 32, 1e-7
 
@@ -86,14 +88,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the shingle sets in the place of the texts."""
     for batch in batches:
         for part in slices(batch):
             shingles, bounds = shingle_sets(part.column("text"))
             sets = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("component"), part.column("blocks"), pa.array(sets, pa.binary())],
-                ["doc_id", "component", "blocks", "shingles"],
-            )
+            yield part.set_column(part.schema.get_field_index("text"), "shingles", pa.array(sets, pa.binary()))
 
 
 def fewest_matches(percent: int, miss: float = MISS_PROBABILITY) -> list[tuple[int, int]]:
@@ -113,18 +113,19 @@ def fewest_matches(percent: int, miss: float = MISS_PROBABILITY) -> list[tuple[i
     return out
 
 
-def similar_pairs(sets: list[np.ndarray], second: np.ndarray, crossing: bool, percent: int) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], known: np.ndarray, second: np.ndarray, crossing: bool, percent: int) -> list[tuple[int, int]]:
     """Links between sets at least ``percent`` alike, enough of them to connect all that are linked.
 
-    ``second`` tells the second block's sets; if ``crossing``, only pairs
-    between the blocks are compared.  Pairs already connected are passed over.
+    Sets with equal ``known`` are connected already.  ``second`` tells the
+    second block's sets; if ``crossing``, only pairs between the blocks are
+    compared.  Connected pairs are passed over.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     joined = np.concatenate(sets)
     signatures = np.ascontiguousarray(min_hashes(joined, starts).T)
     values, local = np.unique(joined, return_inverse=True)
-    marked, group, links, looks = np.zeros(len(values), bool), np.arange(len(sets)), [], fewest_matches(percent)
+    marked, group, links, looks = np.zeros(len(values), bool), np.unique(known, return_inverse=True)[1], [], fewest_matches(percent)
     for i in range(1, len(sets)):
         others = np.flatnonzero(group[:i] != group[i])
         if crossing:
@@ -147,6 +148,65 @@ def similar_pairs(sets: list[np.ndarray], second: np.ndarray, crossing: bool, pe
     return links
 
 
+def _blocks(where: Column) -> Column:
+    """Aggregate: how many blocks the documents that meet ``where`` fill."""
+    return F.greatest(F.ceil(F.count_if(where) / BLOCK_DOCUMENTS), F.ceil(F.sum(F.when(where, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+
+def _links(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` among documents that meet in a pair of blocks.
+
+    ``placed`` has ``node, component, known, own`` (block) and ``pairs``, the
+    pairs of blocks (``low, high``) that the document is compared in.
+    """
+    texts = docs.join(placed, docs.doc_id == placed.node).select("doc_id", "text", "component", "known", "own", "pairs")
+    sets = texts.mapInArrow(_sets, "doc_id long, shingles binary, component long, known long, own int, pairs array<struct<low: int, high: int>>")
+
+    def compare(table: pa.Table) -> pa.Table:
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        links = similar_pairs(sets, np.asarray(table.column("known")), np.asarray(table.column("own")) == high, low != high, percent)
+        ids = np.asarray(table.column("doc_id"))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    paired = sets.select("doc_id", "shingles", "component", "known", "own", F.inline("pairs"))
+    return paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _connected_candidates(docs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` of the documents that links connect; ``candidates`` has ``node, component, n_shingles``.
+
+    Small groups of candidates are compared in one task each.  A larger one is
+    split into blocks, and a few pivots join every block.  After that most
+    copies of one text are connected, whichever block they are in.  Only the
+    documents outside the group's largest connected part then meet all blocks.
+    """
+    own = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
+    pivots = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)])
+    groups = candidates.groupBy("component").agg(_blocks(F.lit(True)).alias("blocks"), pivots.alias("pivots"))
+    members = stored(candidates.join(groups, "component").withColumn("own", own(F.col("blocks"))), "candidates")
+    met = F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    pairs = F.transform(met, lambda block: F.struct(block.alias("low"), block.alias("high")))
+    found = connected_components(_links(docs, members.select("node", "component", F.col("node").alias("known"), "own", pairs.alias("pairs")), percent))
+
+    known = found.select("node", F.col("component").alias("known"))
+    split = members.where("blocks > 1").select("node", "component", "n_shingles").join(known, "node", "left").withColumn("known", F.coalesce("known", "node"))
+    parts = split.groupBy("component", "known").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("n", "known"))["known"].alias("largest"))
+    split = stored(split.join(largest, "component").withColumn("rest", F.col("known") != F.col("largest")), "split-candidates")
+    sizes = split.groupBy("component").agg(_blocks(F.col("rest")).alias("rests"), _blocks(~F.col("rest")).alias("others")).where("rests > 0")
+    if sizes.isEmpty():
+        return found
+    # The rest's blocks come first and meet every block; the largest part's blocks meet only those.
+    rests, others = F.col("rests"), F.col("others")
+    placed = split.join(sizes, "component").withColumn("own", F.when(F.col("rest"), own(rests)).otherwise(rests + own(others)))
+    met = F.sequence(F.lit(0), F.when(F.col("rest"), rests + others).otherwise(rests) - 1)
+    pairs = F.transform(met, lambda block: F.struct(F.least("own", block).alias("low"), F.greatest("own", block).alias("high")))
+    links = _links(docs, placed.select("node", "component", "known", "own", pairs.alias("pairs")), percent)
+    return connected_components(links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups documents whose five-word shingle sets are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -174,26 +234,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     keys = stored(first.select("class", F.explode("bands").alias("band")).distinct(), "bands")
     shared = stored(keys.groupBy("band").agg(F.min("class").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b"), "shared-bands")
     candidates = connected_components(keys.join(shared, "band").select(F.col("class").alias("a"), "b"))
-
-    sizes = candidates.join(first.select(F.col("class").alias("node"), "n_shingles").distinct(), "node").groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    members = stored(candidates.join(sizes.select("component", blocks.alias("blocks")), "component"), "candidates")
-    texts = docs.join(members, docs.doc_id == members.node).select("doc_id", "text", "component", "blocks")
-    sets = texts.mapInArrow(_sets, "doc_id long, component long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    paired = sets.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    paired = paired.select("doc_id", "component", "own", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        links = similar_pairs(sets, np.asarray(table.column("own")) == high, low != high, percent)
-        ids = np.asarray(table.column("doc_id"))
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    links = paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("class"), "component")
+    candidates = candidates.join(first.select(F.col("class").alias("node"), "n_shingles").distinct(), "node")
+    groups = _connected_candidates(docs, candidates, percent).select(F.col("node").alias("class"), "component")
     classes = stored(classes.join(groups, "class", "left").select(*identity, F.coalesce("component", "class").alias("component")), "class-groups")
     found = prints.drop("bands").join(classes, identity, "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
