@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
-from gridcast.llm.storage import stored
+from gridcast.llm.storage import settings, stored
 from gridcast.llm.word_hashing import hash_runs, hash_words, mix, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -21,6 +21,14 @@ BANDS, BAND_HASHES = 32, 6
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
 # Documents of a split group that every block is compared with, so that most copies are connected before blocks meet.
 PIVOTS = 8
+# Candidates are a small part of most corpora: a Bloom filter of their ids, 8 MB whatever their number, keeps most other
+# texts out of the shuffle that joins the two.
+EARLY_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+}
 # Hashes compared before the next look at a pair, and the chance at which a pair over the threshold may be given up.
 BATCH_HASHES, MISS_PROBABILITY = 32, 1e-7
 
@@ -156,10 +164,12 @@ def _blocks(where: Column) -> Column:
 def _links(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` among documents that meet in a pair of blocks.
 
-    ``placed`` has ``node, component, known, own`` (block) and ``pairs``, the
-    pairs of blocks (``low, high``) that the document is compared in.
+    ``placed`` has ``node, component, n_shingles, known, own`` (block) and
+    ``pairs``, the pairs of blocks (``low, high``) that the document is
+    compared in.
     """
-    texts = docs.join(placed, docs.doc_id == placed.node).select("doc_id", "text", "component", "known", "own", "pairs")
+    # Spark makes a Bloom filter only of a side that has a condition, so the one that always holds is stated.
+    texts = docs.join(placed.where("n_shingles > 0"), docs.doc_id == placed.node).select("doc_id", "text", "component", "known", "own", "pairs")
     sets = texts.mapInArrow(_sets, "doc_id long, shingles binary, component long, known long, own int, pairs array<struct<low: int, high: int>>")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -171,7 +181,8 @@ def _links(docs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": ids[a], "b": ids[b]})
 
     paired = sets.select("doc_id", "shingles", "component", "known", "own", F.inline("pairs"))
-    return paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    with settings(docs.sparkSession, EARLY_FILTER):
+        return stored(paired.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"), "similar-pairs")
 
 
 def _connected_candidates(docs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -188,7 +199,7 @@ def _connected_candidates(docs: DataFrame, candidates: DataFrame, percent: int)
     members = stored(candidates.join(groups, "component").withColumn("own", own(F.col("blocks"))), "candidates")
     met = F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     pairs = F.transform(met, lambda block: F.struct(block.alias("low"), block.alias("high")))
-    found = connected_components(_links(docs, members.select("node", "component", F.col("node").alias("known"), "own", pairs.alias("pairs")), percent))
+    found = connected_components(_links(docs, members.select("node", "component", "n_shingles", F.col("node").alias("known"), "own", pairs.alias("pairs")), percent))
 
     known = found.select("node", F.col("component").alias("known"))
     split = members.where("blocks > 1").select("node", "component", "n_shingles").join(known, "node", "left").withColumn("known", F.coalesce("known", "node"))
@@ -203,7 +214,7 @@ def _connected_candidates(docs: DataFrame, candidates: DataFrame, percent: int)
     placed = split.join(sizes, "component").withColumn("own", F.when(F.col("rest"), own(rests)).otherwise(rests + own(others)))
     met = F.sequence(F.lit(0), F.when(F.col("rest"), rests + others).otherwise(rests) - 1)
     pairs = F.transform(met, lambda block: F.struct(F.least("own", block).alias("low"), F.greatest("own", block).alias("high")))
-    links = _links(docs, placed.select("node", "component", "known", "own", pairs.alias("pairs")), percent)
+    links = _links(docs, placed.select("node", "component", "n_shingles", "known", "own", pairs.alias("pairs")), percent)
     return connected_components(links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 

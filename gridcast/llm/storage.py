@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.session import new_run_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Has Spark delete the shuffle files of each query as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
-def _shuffles_freed(spark: SparkSession):
-    """Has Spark delete the shuffle files of each query that ends inside this block."""
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Applies Spark SQL settings to the queries that run inside this block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,6 +35,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    with _shuffles_freed(spark):
+    with settings(spark, _FREE_SHUFFLES):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
