@@ -20,8 +20,8 @@ from gridcast.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the documents that a model fitted on all labels calls toxic."""
-    scored = score_toxicity(docs, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    """Drops the documents that are more likely toxic than clean, by a model fitted on all labels."""
+    scored = score_toxicity(docs, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), true_share=True)
     return scored.where(~F.col("toxic")).select(*docs.columns)
 
 

@@ -65,30 +65,37 @@ class SubwordModel:
     table: np.ndarray
     slope: float = 1.0
     bias: float = 0.0
+    by_length: bool = False  # each passage of a clean text may look toxic, so the odds are divided by their number
 
-    def top_logits(self, texts: pa.Array) -> np.ndarray:
-        """Logit of the most suspect passage of each text; 0 without any."""
+    def top_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Logit of the most suspect passage of each text, 0 without any, and the number of passages."""
         passages, top = Passages.of(texts), np.zeros(len(texts))
         filled = np.flatnonzero(np.diff(passages.bounds))
         if len(filled):
             top[filled] = np.maximum.reduceat(passages.logits(self.table), passages.bounds[filled])
-        return top
+        return top, np.diff(passages.bounds)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _probability(self.slope * self.top_logits(texts) + self.bias)
+        top, passages = self.top_logits(texts)
+        return _probability(self.slope * top + self.bias - self.by_length * _log_count(passages))
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit_subword_model(texts: pa.Array, positive: np.ndarray, seed: int = 3) -> SubwordModel:
+def _log_count(passages: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(passages, 1))
+
+
+def fit_subword_model(texts: pa.Array, positive: np.ndarray, seed: int = 3, toxic_share: float | None = None) -> SubwordModel:
     """Trains n-gram embeddings and softmax weights together, by gradient steps on single passages.
 
     Only whole texts are labelled.  The first epochs take random passages of
     each text, the later ones the passage that the model finds most suspect,
     which is the one a text's score comes from.  A fifth of the texts is held
-    back to calibrate the probability.
+    back to calibrate the probability, for a corpus of which ``toxic_share`` is toxic
+    and with an allowance for length if a share is given.
     """
     rng, buckets = np.random.default_rng(seed), 2**BUCKET_BITS
     embedding = rng.normal(0, 0.1, (buckets + 1, DIMENSIONS)).astype(np.float32)
@@ -96,7 +103,7 @@ def fit_subword_model(texts: pa.Array, positive: np.ndarray, seed: int = 3) -> S
     weights, bias = rng.normal(0, 0.5, DIMENSIONS).astype(np.float32), 0.0
     moved = np.full(buckets, 1e-4, np.float32)
     held = np.arange(len(texts)) % 5 == 4
-    if not (positive & held).any():
+    if not (positive & held).any() or not (~positive & held).any():
         held[:] = False
     taught, truths = texts.filter(pa.array(~held)), positive[~held]
     parts = [Passages.of(part.column("text")) for part in slices(pa.record_batch({"text": taught}))]
@@ -127,25 +134,28 @@ def fit_subword_model(texts: pa.Array, positive: np.ndarray, seed: int = 3) -> S
             embedding[touched] -= RATE * (step / np.sqrt(moved[touched]))[:, None] * weights
             weights -= (0.02 * RATE * (error @ mean) / len(batch)).astype(np.float32)
             bias -= 0.02 * RATE * float(error.mean())
-    model = SubwordModel(embedding @ weights, 1.0, bias)
+    prior = 0.0 if toxic_share is None else float(np.log(toxic_share / (1 - toxic_share)))
+    model = SubwordModel(embedding @ weights, 1.0, bias + prior, toxic_share is not None)
     if held.any():
-        top = np.concatenate([model.top_logits(part.column("text")) for part in slices(pa.record_batch({"text": texts.filter(pa.array(held))}))])
-        model.slope, model.bias = _calibrated(top, positive[held])
+        found = [model.top_logits(part.column("text")) for part in slices(pa.record_batch({"text": texts.filter(pa.array(held))}))]
+        top, passages = (np.concatenate(x) for x in zip(*found, strict=True))
+        toxic, clean = (1, CLEAN_WEIGHT) if toxic_share is None else (toxic_share, 1 - toxic_share)
+        model.slope, model.bias = _calibrated(top, positive[held], toxic, clean, -model.by_length * _log_count(passages))
     return model
 
 
-def _calibrated(logit: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Slope and bias of a logistic fit, clean texts weighing ``CLEAN_WEIGHT`` times as much as toxic ones."""
-    weight = np.where(truth, 1 / truth.sum(), CLEAN_WEIGHT / max(1, (~truth).sum()))
+def _calibrated(logit: np.ndarray, truth: np.ndarray, toxic: float, clean: float, offset: np.ndarray) -> tuple[float, float]:
+    """Slope and bias of a logistic fit on top of ``offset``; all toxic texts together weigh ``toxic``, all clean ones ``clean``."""
+    weight = np.where(truth, toxic / truth.sum(), clean / (~truth).sum())
     x, fit = np.stack([logit, np.ones(len(logit))]), np.zeros(2)
     for _ in range(50):
-        p = _probability(fit @ x)
+        p = _probability(fit @ x + offset)
         slope = x @ (weight * (p - truth)) + 1e-3 * fit
         fit -= np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + 1e-3 * np.eye(2), slope)
     return float(fit[0]), float(fit[1])
 
 
-def score_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, per_class: int = 2000, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame, per_class: int = 2000, threshold: float = 0.5, true_share: bool = False) -> DataFrame:
     """Adds ``toxic_score`` (0 to 1) and ``toxic`` (score at least ``threshold``) to each row of ``docs``.
 
     The model learns from ``labelled_docs`` (``doc_id, text``) with ``labels``
@@ -153,11 +163,19 @@ def score_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
     score is that of its worst passage, so length doesn't hide an insult.
     Null and empty texts get the score of an empty passage; without labels of
     both kinds every score is 0.  The two columns replace any of those names.
+
+    Scores rank texts as if toxic ones were common, which finds most of them.
+    With ``true_share`` a score is the probability at the share of toxic texts
+    among all ``labels``, and long texts need a more suspect passage.  This is
+    for dropping texts, where a clean one lost counts as much as a toxic one kept.
     """
-    sample = labelled_sample(labelled_docs, labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("label")), [0, 1], per_class)
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("label"))
+    sample = labelled_sample(labelled_docs, known, [0, 1], per_class)
     positive = np.asarray(sample.column("label")) == 1 if sample.num_rows else np.empty(0, bool)
     trained = positive.any() and not positive.all()
-    model = docs.sparkSession.sparkContext.broadcast(fit_subword_model(sample.column("text").combine_chunks(), positive) if trained else None)
+    share = known.where("doc_id is not null and label in (0, 1)").distinct().agg(F.avg("label")).first()[0] if trained and true_share else None
+    fitted = fit_subword_model(sample.column("text").combine_chunks(), positive, toxic_share=share) if trained else None
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("double")
     def score(texts):

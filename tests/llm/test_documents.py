@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridcast.llm import minhash_dedup
 from gridcast.llm.components import connected_components
 from gridcast.llm.language_id import identify_languages
@@ -176,6 +177,24 @@ def test_toxicity_finds_misspelled_insults(spark, empty):
     assert [r["toxic_score"] for r in score_toxicity(new, docs, labels.limit(0)).collect()] == [0, 0, 0]
 
 
+def test_dropping_toxic_texts_spares_long_clean_ones(spark, scratch):
+    # Made-up texts and insults for the test.  Some toxic texts hold only a word that clean ones have too, long ones more often.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice(["ta", "re", "mi", "so", "lu"]) for _ in range(3))
+    rows = []
+    for i in range(1500):
+        words = [word() if rng.random() > 0.0005 else "dumbbell" for _ in range(rng.choice([20, 300]))]
+        if i % 9 == 0:
+            words[rng.randrange(len(words))] = "dumbbell" if rng.random() < 0.3 else "nitwitted"
+        rows.append((i, " ".join(words), int(i % 9 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    docs.where("doc_id < 900").select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs.where("doc_id >= 900"), scratch).collect()}
+    assert np.mean([i not in kept for i, text, toxic in rows[900:] if not toxic and len(text) > 500]) < 0.06
+    assert np.mean([i not in kept for i, _, toxic in rows[900:] if toxic]) > 0.8
+
+
 def test_quality_tells_junk_from_text(spark, empty):
     docs = labelled(spark, lambda rng: "").withColumn("text", F.when(F.col("label") == 1, F.regexp_replace("text", " ", "## ")).otherwise(F.col("text")))
     labels = docs.where("doc_id < 180").selectExpr("doc_id", "1 - label quality")
