@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,12 +20,14 @@ UNKNOWN = "und"
 SWITCH_PENALTY = 8.0
 # Log probability taken from a language for a word in a script that it hardly uses.
 WRONG_SCRIPT = -20.0
-# First code point of each script range, and whether it holds letters: ASCII, Latin, Greek, Cyrillic, Armenian, Hebrew,
-# Arabic, Indic and South-East Asian, Georgian, other letters, punctuation and symbols, Kana and CJK, Hangul, others.
-_RANGES = (0x0, 0xC0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x10A0, 0x1100, 0x2000, 0x2E80, 0xAC00, 0xD7B0)
-_SYMBOLS = 10
+# First code point of each script range, which narrows the languages of a word: ASCII, Latin, Greek, Cyrillic, Armenian,
+# Hebrew, Arabic, Indic and South-East Asian, Georgian, others, letter-like symbols, Glagolitic to Tifinagh, Kana and CJK,
+# Hangul, others.
+_RANGES = (0x0, 0xC0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x10A0, 0x1100, 0x2000, 0x2C00, 0x2E80, 0xAC00, 0xD7B0)
+# Whether each code point is a letter: Unicode's categories Lu, Ll, Lt, Lm and Lo.
+_LETTER = np.array([unicodedata.category(chr(code))[0] == "L" for code in range(sys.maxunicode + 1)])
 _ASCII_LETTER = np.zeros(256, bool)
-_ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_ASCII_LETTER[:128] = _LETTER[:128]
 
 
 def word_scripts(words: Words) -> np.ndarray:
@@ -35,7 +39,7 @@ def word_scripts(words: Words) -> np.ndarray:
     two, three = ((a & 31) << 6) | (b & 63), ((a & 15) << 12) | ((b & 63) << 6) | (c & 63)
     code = np.where(a < 0xE0, two, np.where(a < 0xF0, three, ((a & 7) << 18) | ((b & 63) << 12) | ((c & 63) << 6) | (d & 63)))
     script = np.searchsorted(_RANGES, code, "right") - 1
-    letter = (script > 0) & (script != _SYMBOLS) & (code != 0xD7) & (code != 0xF7) | (code == 0xAA) | (code == 0xB5) | (code == 0xBA)
+    letter = _LETTER.take(code, mode="clip")
     out = np.full(len(words.starts), -1)
     counts = np.concatenate([[0], np.cumsum(_ASCII_LETTER[words.data])])
     out[counts[words.ends] > counts[words.starts]] = 0

@@ -214,3 +214,11 @@ def test_languages_and_their_spans(spark, empty):
     assert [r["lang_pred"] for r in got] == ["el", "de", "und", "und", "und"]
     assert [tuple(s) for s in got[0]["spans"]] == [(0, 9, "en"), (9, 24, "el")]
     assert identify_languages(empty, taught).count() == 0 and identify_languages(taught, empty).where("lang_pred = 'und'").count() == 4
+
+
+def test_only_letters_make_a_language(spark):
+    taught = spark.createDataFrame([(1, "the quick brown fox", "en"), (2, "ⵜⴰⵎⴰⵣⵉⵖⵜ ⵜⵓⵜⵍⴰⵢⵜ", "zgh"), (3, "日本語の文章", "ja")], "doc_id long, text string, lang string")
+    texts = ["😀 🎉", "１２３", "٣٤٥", "。、「」", "× ÷ ½", "ⵜⵓⵜⵍⴰⵢⵜ", "文章。 😀", "the fox 😀 😀 😀"]
+    got = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), taught).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == ["und"] * 5 + ["zgh", "ja", "en"]
+    assert [r["score"] for r in got] == [0] * 5 + [1] * 3 and not any(r["spans"] for r in got[:5])
