@@ -43,9 +43,9 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS
     id and rows that repeat an id don't take from each other.
 
     Seeds, the winnowed anchors of each document, are joined across documents.
-    From every shared seed the match is extended to both sides, to all windows
-    that hold it, and the windows that an earlier document has too make up the
-    repeated passages.
+    All windows with a shared seed are then compared by their hashes, and those
+    that an earlier document has too overlap to make up the repeated passages.
+    Matches aren't extended pair by pair, which is quadratic for common passages.
     """
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
