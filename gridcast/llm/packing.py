@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -13,15 +16,47 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.cutting_stock import cut_patterns, length_classes
 from gridcast.llm.storage import stored
-from gridcast.llm.token_counts import read_tokenizer, worker_encoder
-from gridcast.llm.word_hashing import slices
+from gridcast.llm.text_pieces import Remembered, byte_level_characters, caseless_pieces, ranges
+from gridcast.llm.token_counts import read_tokenizer
+from gridcast.llm.word_hashing import slices, text_bytes
 
 # Pieces of one length class are numbered in groups of about this many.
 RANKED_TOGETHER = 1000
+# Texts are encoded in slices of about this many bytes; the larger, the oftener their pieces repeat.
+ENCODED_BYTES = 4_000_000
+# Lower-case words of a to z and ß to ÿ in UTF-8.
+_PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
-def _little_endian(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _piece_encoder(tokenizer_json: str) -> Remembered:
+    """Encodes pieces with a vocabulary that lower-cases and drops white space; ids as little-endian 32-bit numbers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    model, characters = tokenizer.model, byte_level_characters()
+
+    def encode(pieces: list[bytes]) -> list[bytes]:
+        # Normalizing and pre-tokenizing leave plain lower-case words as they are: the model alone gives their tokens.
+        plain = [_PLAIN.fullmatch(p) is not None for p in pieces]
+        others = iter(tokenizer.encode_batch_fast([p.decode() for p, simple in zip(pieces, plain, strict=True) if not simple], add_special_tokens=False))
+        ids = ([token.id for token in model.tokenize(p.decode("latin-1").translate(characters))] if simple else next(others).ids for p, simple in zip(pieces, plain, strict=True))
+        return [struct.pack(f"<{len(each)}I", *each) for each in ids]
+
+    return Remembered(encode)
+
+
+_encoders: dict[int, Remembered] = {}
+
+
+def token_ids(column: pa.Array, encoder: Remembered) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and where each text's begin and end."""
+    pieces = caseless_pieces(*text_bytes(column))
+    encoded = encoder(pieces.distinct)
+    lengths = np.array(list(map(len, encoded)), np.int64) // 4
+    of_piece = lengths[pieces.which]
+    ids = np.frombuffer(b"".join(encoded), "<u4")[ranges((np.cumsum(lengths) - lengths)[pieces.which], of_piece)]
+    return ids, np.concatenate([[0], np.cumsum(of_piece)])[pieces.bounds]
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -34,17 +69,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     classes = length_classes(capacity)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(vocabulary.value, _little_endian, False), _little_endian([end_id])
+        key, end = hash(vocabulary.value), struct.pack("<I", end_id)
+        if key not in _encoders:
+            _encoders[key] = _piece_encoder(vocabulary.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=ENCODED_BYTES):
                 rows = []
-                encoded = encoder.encode(part.column("text").fill_null("").to_pylist())
-                for doc_id, pieces in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
-                    ids = b"".join(pieces) + end
-                    total = len(ids) // 4
+                ids, bounds = token_ids(part.column("text"), _encoders[key])
+                for doc_id, first, last in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                    text, total = ids[first:last].tobytes() + end, last - first + 1
                     for start in range(0, total, capacity):
                         length = min(capacity, total - start)
-                        rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), total))
+                        rows.append((doc_id, start, length, zlib.crc32(text[4 * start : 4 * (start + length)]), total))
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                 size_class = pa.array(np.searchsorted(classes, np.asarray(columns[2])), pa.int32())
                 yield pa.RecordBatch.from_arrays([*columns, size_class], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size_class"])

@@ -12,14 +12,17 @@ from gridcast.llm.language_id import identify_languages
 from gridcast.llm.minhash_dedup import near_duplicate_groups
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.quality import score_quality
+from gridcast.llm.secrets import RULES, find_secrets
 from gridcast.llm.source_mixing import mix_sources
 from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.token_counts import count_tokens
+from gridcast.llm.token_alignment import score_alignment
 from gridcast.llm.toxicity import score_toxicity
 from gridcast.llm.training_sample import fold
 from gridcast.llm.vector_search import nearest_vectors
+from gridcast.llm.whitening import whiten
 
-COUNTED_WITH, PACKED_WITH = "byte_bpe_50k.json", "word_bpe_49k.json"
+COUNTED_WITH, PACKED_WITH, ALIGNED_WITH = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +95,29 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual those matches are."""
+    scored = score_alignment(read_table(spark, tables_dir, "documents"), tokenizer_file(COUNTED_WITH), tokenizer_file(ALIGNED_WITH))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document, with counts and a digest of those that follow fixed rules."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
