@@ -3,6 +3,8 @@
     spark-submit gridcast/__main__.py backtest --tables /data/campus [--run-dir DIR] [--blocks A,B]
     python -m gridcast forecast --tables /data/campus
     python -m gridcast fit --tables /data/campus --out /data/models/2026-06-01
+    python -m gridcast promote --tables /data/campus --models /data/models/2026-05-01 --out /data/models/2026-06-01
+    python -m gridcast night --tables /data/campus --out /data/nights/2026-06-01
     python -m gridcast merge-uploads --tables /data/campus --out /data/merged
     python -m gridcast stream-readings --source /landing/readings --table /data/readings --checkpoint /chk/readings
 
@@ -29,6 +31,13 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("fit", help="fit and publish scalers, drift and networks")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
+    s = sub.add_parser("promote", help="refit all models and publish the better ones")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--models", help="folder with the models in use")
+    s.add_argument("--out", required=True)
+    s = sub.add_parser("night", help="merge uploads, clean the readings and forecast the next day")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--out", required=True)
     s = sub.add_parser("merge-uploads", help="parse gateway uploads and upsert them into readings")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True)
@@ -55,6 +64,15 @@ def main(argv: list[str] | None = None) -> int:
         from gridcast.plans.training_jobs import publish_models
 
         print(publish_models(spark, args.tables, args.out))
+    elif args.command == "promote":
+        from gridcast.plans.training_jobs import promote_into, promoted_models
+
+        promote_into(spark, args.tables, args.out, args.models)
+        print(promoted_models(spark, args.out))
+    elif args.command == "night":
+        from gridcast.plans.cleaning_jobs import run_night
+
+        print(run_night(spark, args.tables, args.out))
     elif args.command == "merge-uploads":
         from gridcast.plans.upload_jobs import ingest_uploads, merge_uploads_into
         from gridcast.sources import tables

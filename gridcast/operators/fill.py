@@ -20,12 +20,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast import config as C
 
 
+def line_between(value: Column, at: Column, before: Column, before_at: Column, after: Column, after_at: Column) -> Column:
+    """``value``, or else the line between the observations before and after, or else the only one there is."""
+    line = before + (after - before) * (at - before_at) / (after_at - before_at)
+    inner = F.when(before_at.isNotNull() & after_at.isNotNull() & (after_at > before_at), line)
+    return F.coalesce(value, inner, before, after)
+
+
 def fill_gaps(
     df: DataFrame,
     columns: Sequence[str] = C.GAUGES,
@@ -71,63 +78,6 @@ def fill_gaps(
             f"_ni_{c}", F.coalesce(F.last(F.when(v.isNotNull(), pos), ignorenulls=True).over(down), F.col(f"_cni_{c}"))
         )
     for c in columns:
-        pv, pi, nv, ni = (F.col(f"_{t}_{c}") for t in ("pv", "pi", "nv", "ni"))
-        line = pv + (nv - pv) * (pos - pi) / (ni - pi)
-        inner = F.when(pi.isNotNull() & ni.isNotNull() & (ni > pi), line)
-        out = out.withColumn(c, F.coalesce(F.col(c), inner, pv, nv))
+        out = out.withColumn(c, line_between(F.col(c), pos, *[F.col(f"_{t}_{c}") for t in ("pv", "pi", "nv", "ni")]))
     temp = ["_chunk"] + [f"_{t}_{c}" for c in columns for t in ("pv", "pi", "nv", "ni", "cpv", "cpi", "cnv", "cni")]
     return out.drop(*temp)
-
-
-def fill_range(
-    rows: DataFrame,
-    positions: DataFrame,
-    bounds: DataFrame,
-    columns: Sequence[str] = C.GAUGES,
-    order: str = "idx",
-) -> DataFrame:
-    """Fill the gaps of one bounded range of grid rows per meter.
-
-    ``rows`` are the grid rows lo <= idx <= hi of each meter (see
-    ``grid_range``); ``bounds`` has entity_id, lo, hi and the segment the
-    range lies in, seg_lo <= idx <= seg_hi.  Values outside the range come
-    from the meter's observed ``positions``: the last observation with
-    seg_lo <= idx < lo and the first with hi < idx <= seg_hi, both plain
-    aggregations.  Inside the range the same running frames as
-    :func:`fill_gaps` apply, over at most hi - lo + 1 rows per meter.  The
-    result equals filling the whole segment and keeping the range.
-    """
-    b = bounds.select(C.KEY, "lo", "hi", "seg_lo", "seg_hi")
-    p = positions.join(b, C.KEY)
-    pos = F.col(order)
-    before = (pos >= F.col("seg_lo")) & (pos < F.col("lo"))
-    after = (pos > F.col("hi")) & (pos <= F.col("seg_hi"))
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        pb = F.when(before & v.isNotNull(), pos)
-        pa = F.when(after & v.isNotNull(), pos)
-        aggs += [
-            F.max_by(v, pb).alias(f"_cpv_{c}"), F.max(pb).alias(f"_cpi_{c}"),
-            F.min_by(v, pa).alias(f"_cnv_{c}"), F.min(pa).alias(f"_cni_{c}"),
-        ]
-    carry = p.where(before | after).groupBy(C.KEY).agg(*aggs)
-    out = rows.join(carry, C.KEY, "left")
-    up = Window.partitionBy(C.KEY).orderBy(pos.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = Window.partitionBy(C.KEY).orderBy(pos.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for c in columns:
-        v = F.col(c)
-        out = out.withColumn(f"_pv_{c}", F.coalesce(F.last(v, ignorenulls=True).over(up), F.col(f"_cpv_{c}"))).withColumn(
-            f"_pi_{c}", F.coalesce(F.last(F.when(v.isNotNull(), pos), ignorenulls=True).over(up), F.col(f"_cpi_{c}"))
-        )
-    for c in columns:
-        v = F.col(c)
-        out = out.withColumn(f"_nv_{c}", F.coalesce(F.last(v, ignorenulls=True).over(down), F.col(f"_cnv_{c}"))).withColumn(
-            f"_ni_{c}", F.coalesce(F.last(F.when(v.isNotNull(), pos), ignorenulls=True).over(down), F.col(f"_cni_{c}"))
-        )
-    for c in columns:
-        pv, pi, nv, ni = (F.col(f"_{t}_{c}") for t in ("pv", "pi", "nv", "ni"))
-        line = pv + (nv - pv) * (pos - pi) / (ni - pi)
-        inner = F.when(pi.isNotNull() & ni.isNotNull() & (ni > pi), line)
-        out = out.withColumn(c, F.coalesce(F.col(c), inner, pv, nv))
-    return out.drop(*[f"_{t}_{c}" for c in columns for t in ("pv", "pi", "nv", "ni", "cpv", "cpi", "cnv", "cni")])

@@ -83,6 +83,7 @@ def grid_end_origins(ok_meters: DataFrame, profile: DataFrame) -> DataFrame:
 FORECAST_SCHEMA = T.StructType(
     [
         T.StructField(C.KEY, T.StringType()),
+        T.StructField("origin", T.IntegerType()),
         T.StructField("step", T.IntegerType()),
         T.StructField("g0", T.DoubleType()),
         T.StructField("g1", T.DoubleType()),
@@ -121,14 +122,15 @@ def _forecast_batches(horizon: int):
                 calendar = np.full((horizon, len(CALENDAR_INPUTS)), np.nan)
                 if row["future_calendar"] is not None:
                     calendar = _matrix(row["future_calendar"], len(CALENDAR_INPUTS))
-                alike.setdefault((net.shape, len(history)), []).append((row[C.KEY], net, history, calendar))
+                alike.setdefault((net.shape, len(history)), []).append((row[C.KEY], row["origin"], net, history, calendar))
             for meters in alike.values():
                 for first in range(0, len(meters), STACKED_METERS):
-                    keys, nets, histories, calendars = zip(*meters[first : first + STACKED_METERS])
+                    keys, origins, nets, histories, calendars = zip(*meters[first : first + STACKED_METERS])
                     values = rollout_many(list(nets), np.stack(histories), np.stack(calendars), horizon).reshape(-1, N_GAUGES)
                     values = np.where(np.isfinite(values), values, np.nan)
                     yield pd.DataFrame(
                         {C.KEY: np.repeat(np.array(keys, dtype=object), horizon),
+                         "origin": np.repeat(np.array(origins, dtype=np.int32), horizon),
                          "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(keys)),
                          "g0": values[:, 0], "g1": values[:, 1], "g2": values[:, 2]}
                     )
@@ -148,18 +150,24 @@ def network_forecast(
     hour_scaled, weekday_scaled -- the last ``input_len`` history rows.
     ``future_calendar``: entity_id, step, hour_scaled, weekday_scaled for the
     ``horizon`` steps after the origin (only read for five-input networks).
+    Where a meter is forecast from several origins, both also have ``origin``
+    (int), and so has the result.
     """
-    packed = inputs.groupBy(C.KEY).agg(_flat_rows("pos", STEP_INPUTS).alias("window")).join(networks, C.KEY)
+    by = [C.KEY, "origin"]
+    several = "origin" in inputs.columns
+    inputs, future_calendar = (df if several or df is None else df.withColumn("origin", F.lit(1)) for df in (inputs, future_calendar))
+    packed = inputs.groupBy(*by).agg(_flat_rows("pos", STEP_INPUTS).alias("window")).join(networks, C.KEY)
     if future_calendar is None:
         packed = packed.withColumn("future_calendar", F.lit(None).cast("array<double>"))
     else:
-        calendar = future_calendar.groupBy(C.KEY).agg(_flat_rows("step", CALENDAR_INPUTS).alias("future_calendar"))
-        packed = packed.join(calendar, C.KEY, "left")
+        calendar = future_calendar.groupBy(*by).agg(_flat_rows("step", CALENDAR_INPUTS).alias("future_calendar"))
+        packed = packed.join(calendar, by, "left")
     ship_with_tasks(lstm_module, sys.modules[__name__])
     out = packed.mapInPandas(_forecast_batches(horizon), FORECAST_SCHEMA)
-    longf = out.unpivot([C.KEY, "step"], ["g0", "g1", "g2"], "g", "scaled")
+    longf = out.unpivot([*by, "step"], ["g0", "g1", "g2"], "g", "scaled")
     names = F.create_map(*[x for i, g in enumerate(C.GAUGES) for x in (F.lit(f"g{i}"), F.lit(g))])
-    return longf.select(C.KEY, names[F.col("g")].alias("variable"), "step", F.nanvl("scaled", F.lit(None).cast("double")).alias("scaled"))
+    keys = by if several else [C.KEY]
+    return longf.select(*keys, names[F.col("g")].alias("variable"), "step", F.nanvl("scaled", F.lit(None).cast("double")).alias("scaled"))
 
 
 def unscale_long(forecast: DataFrame, targets: DataFrame) -> DataFrame:

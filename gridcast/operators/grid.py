@@ -210,20 +210,3 @@ def observed_positions(distinct: DataFrame, profile: DataFrame, step_micros: int
         *C.MEASURES,
         F.lit(True).alias("observed"),
     )
-
-
-def grid_range(positions: DataFrame, bounds: DataFrame, step_minutes: int = C.STEP_MINUTES) -> DataFrame:
-    """Grid rows lo <= idx <= hi of each meter in ``bounds`` (entity_id, start, lo, hi, ...).
-
-    Only the requested steps are generated and only readings inside the
-    range are joined, so the cost follows the range, not the meter's grid.
-    Extra columns of ``bounds`` are carried to every row.
-    """
-    rows = bounds.select("*", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("idx"))
-    inside = positions.join(bounds.select(C.KEY, "lo", "hi"), C.KEY).where(
-        F.col("idx").between(F.col("lo"), F.col("hi"))
-    ).select(C.KEY, "idx", *C.MEASURES, "observed")
-    g = rows.join(inside, [C.KEY, "idx"], "left")
-    return g.withColumn(C.TS, add_steps(F.col("start"), F.col("idx"), step_minutes)).withColumn(
-        "observed", F.coalesce(F.col("observed"), F.lit(False))
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import config as C
-from gridcast.operators import features, fill, grid, models, readings
+from gridcast.operators import features, fill, grid, models, ranges, readings
 from gridcast.operators import forecast as fc
 from gridcast.sources import tables
 
@@ -27,17 +27,17 @@ class Fleet:
     ``blocks`` optionally limits the readings to the named buildings (short
     names, matched exactly after adding the meter id prefix).  ``models_dir``
     holds the scalers, drift and networks tables when they are not next to
-    the readings (for example freshly fitted ones).  ``readings_csv`` names
-    headered CSV files to read instead of the readings table.
+    the readings (for example freshly fitted ones).  ``readings_path`` names
+    another Parquet readings table to use instead of the folder's.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, blocks: Sequence[str] | None = None,
                  test_fraction: float = C.TEST_FRACTION, horizon: int = C.HORIZON,
-                 models_dir: str | None = None, readings_csv: str | None = None):
+                 models_dir: str | None = None, readings_path: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.models_dir = models_dir or tables_dir
-        self.readings_csv = readings_csv
+        self.readings_path = readings_path or tables.table_path(tables_dir, "readings")
         self.blocks = None if blocks is None else sorted(set(blocks))
         self.test_fraction = test_fraction
         self.horizon = horizon
@@ -46,10 +46,7 @@ class Fleet:
     @cached_property
     def raw(self) -> DataFrame:
         """Readings as stored (NaN kept), limited to the selected meters."""
-        if self.readings_csv is None:
-            df = tables.read_table(self.spark, self.tables_dir, "readings").select(*C.READING_COLUMNS)
-        else:
-            df = tables.scan_readings_csv(self.spark, self.readings_csv)
+        df = self.spark.read.parquet(self.readings_path).select(*C.READING_COLUMNS)
         if self.blocks is not None:
             ids = [C.ENTITY_PREFIX + b for b in self.blocks]
             df = df.where(F.col(C.KEY).isin(ids))
@@ -139,8 +136,7 @@ class Fleet:
         return b.where(F.col("hi") >= F.col("lo"))
 
     def filled_range(self, bounds: DataFrame) -> DataFrame:
-        rows = grid.grid_range(self.positions, bounds)
-        return fill.fill_range(rows, self.positions, bounds)
+        return ranges.range_rows(self.clean, bounds)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -201,8 +197,7 @@ class Fleet:
     def history_rows(self, mode: str) -> DataFrame:
         """Filled history rows the network input window reads, for meters ok in ``mode``.
 
-        Only the last ``input_len`` history steps are generated and filled;
-        values before them reach the fill through the range's carry.
+        Only the last ``input_len`` history steps are generated and filled.
         """
         lengths = self.networks.select(C.KEY, F.col("input_len").cast("bigint").alias("length"))
         return self.filled_range(self.history_bounds(mode, lengths, self.ok(mode)))
@@ -273,4 +268,5 @@ class Fleet:
     def context_source(self, mode: str, context_steps: int) -> DataFrame:
         """Raw grid rows (gaps NULL) of the last ``context_steps`` history steps."""
         lengths = self.profile.where(F.col("regular")).select(C.KEY, F.lit(context_steps).cast("bigint").alias("length"))
-        return grid.grid_range(self.positions, self.history_bounds(mode, lengths))
+        rows = self.filled_range(self.history_bounds(mode, lengths))
+        return rows.select(C.KEY, C.TS, "idx", *[F.col(f"raw_{g}").alias(g) for g in C.GAUGES], C.COUNTER)

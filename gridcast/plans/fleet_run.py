@@ -38,13 +38,12 @@ from gridcast import config as C
 from gridcast.functions.columns import add_steps
 from gridcast.functions.columns import confidence_label
 from gridcast.operators import metrics
-from gridcast.operators import grid
-from gridcast.operators.fill import fill_range as fill_gaps_in_range
 from gridcast.operators.grid import split_columns
 from gridcast.operators.readings import measures_long
 from gridcast.plans.fleet import Fleet
 from gridcast.plans.meter_facts import MetersFleet, meters_table
 from gridcast.session import completed_steps, mark_completed, new_run_dir
+from gridcast.sources.tables import scan_readings_csv
 
 METRIC_COLUMNS = tuple(f"mape_{m}" for m in C.MEASURES) + ("wape_activepower", "confidence")
 SCORECARD_COLUMNS = (C.KEY, "block", "status") + METRIC_COLUMNS + ("uses_covariates", "note")
@@ -55,7 +54,7 @@ class _PreparedFleet(Fleet):
     """A :class:`Fleet` whose per-meter facts and grid come from a run's tables."""
 
     def __init__(self, base: Fleet, meters: DataFrame, prepared: DataFrame, mode: str):
-        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir, base.readings_csv)
+        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir, base.readings_path)
         self._meters = meters
         self._prepared = prepared
         self._mode = mode
@@ -117,8 +116,7 @@ def _prepared_rows(fleet: Fleet, mode: str, context_steps: int) -> DataFrame:
     """Filled grid rows a forecast of ``mode`` reads, for ok meters.
 
     Only the context, the network's input window and (backtest) the first
-    test day are generated and filled; everything before them reaches the
-    fill through the range carries, so the work follows the forecast, not
+    test day are generated and filled, so the work follows the forecast, not
     the length of each meter's grid.
     """
     ok = fleet.ok(mode)
@@ -130,11 +128,7 @@ def _prepared_rows(fleet: Fleet, mode: str, context_steps: int) -> DataFrame:
         parts.append((fleet.test_bounds(ok), "test"))
     out = None
     for bounds, segment in parts:
-        rows = grid.grid_range(fleet.positions, bounds).select(
-            C.KEY, C.TS, "idx", "n", "n_train", "start", *C.MEASURES,
-            *[F.col(g).alias(f"raw_{g}") for g in C.GAUGES],
-        )
-        filled = fill_gaps_in_range(rows, fleet.positions, bounds)
+        filled = fleet.filled_range(bounds)
         if segment is None:
             seg, step = split_columns(test_fraction=fleet.test_fraction)[2:]
         else:
@@ -202,20 +196,21 @@ def run_fleet(
     context_steps: int = C.CONTEXT_STEPS,
     models_dir: str | None = None,
     readings_csv: str | None = None,
+    readings_path: str | None = None,
 ) -> str:
     """Runs (or resumes) a fleet backtest or next-day forecast; returns the run folder.
 
     Pass the ``run_dir`` of an interrupted run to resume it: finished steps
     are skipped and nothing is written twice.  The other arguments must then
-    be those of the first call.  ``readings_csv`` names headered CSV files to
-    forecast from instead of the readings table.
+    be those of the first call.  ``readings_path`` names another readings table
+    to forecast from, ``readings_csv`` headered CSV files; those are first
+    written as a table of the run, so they are parsed once.
     """
     if mode not in (C.MODE_BACKTEST, C.MODE_FUTURE):
         raise ValueError(f"mode must be {C.MODE_BACKTEST!r} or {C.MODE_FUTURE!r}")
     run_dir = run_dir or new_run_dir(spark, f"fleet-{mode}")
-    fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir, readings_csv=readings_csv)
-    request = {"tables": tables_dir, "mode": mode, "blocks": fleet.blocks, "context_steps": context_steps,
-               "models": models_dir, "readings_csv": readings_csv}
+    request = {"tables": tables_dir, "mode": mode, "blocks": blocks and sorted(set(blocks)), "context_steps": context_steps,
+               "models": models_dir, "readings_csv": readings_csv, "readings": readings_path}
     _check_request(spark, run_dir, request)
     done = completed_steps(spark, run_dir)
 
@@ -226,6 +221,10 @@ def run_fleet(
             mark_completed(spark, run_dir, name)
         return spark.read.parquet(path)
 
+    if readings_csv:
+        readings_path = os.path.join(run_dir, "readings")
+        step("readings", lambda: scan_readings_csv(spark, readings_csv))
+    fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir, readings_path=readings_path)
     meters = step("meters", lambda: meters_table(fleet, mode))
     prepared = step("prepared", lambda: _prepared_rows(MetersFleet(fleet, meters, mode), mode, context_steps))
     ready = _PreparedFleet(fleet, meters, prepared, mode)
@@ -272,3 +271,17 @@ def forecast_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart data of the fleet next-day forecast: last week and the next 24 hours."""
     return read_series(spark, run_fleet(spark, tables_dir, C.MODE_FUTURE))
+
+
+def forecasts_from_csv(spark: SparkSession, tables_dir: str, readings_csv: str) -> DataFrame:
+    """Forecasts of the backtest and of the next day on readings that come as CSV files.
+
+    The models and notes come from ``tables_dir``.  One row per mode, meter that
+    is ok in it, measure and forecast time.
+    """
+    out = None
+    for mode in (C.MODE_BACKTEST, C.MODE_FUTURE):
+        run_dir = run_fleet(spark, tables_dir, mode, readings_csv=readings_csv)
+        rows = read_series(spark, run_dir).where(F.col("role") == "forecast").select(F.lit(mode).alias("mode"), C.KEY, "variable", C.TS, "value")
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -46,7 +46,7 @@ class MetersFleet(Fleet):
     """
 
     def __init__(self, base: Fleet, meters: DataFrame, mode: str):
-        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir, base.readings_csv)
+        super().__init__(base.spark, base.tables_dir, base.blocks, base.test_fraction, base.horizon, base.models_dir, base.readings_path)
         self._meters = meters
         self._mode = mode
 
@@ -61,9 +61,9 @@ class MetersFleet(Fleet):
         )
 
 
-def fleet_with_facts(spark: SparkSession, tables_dir: str, mode: str) -> MetersFleet:
+def fleet_with_facts(spark: SparkSession, tables_dir: str, mode: str, models_dir: str | None = None) -> MetersFleet:
     """A fleet ready to forecast in ``mode``, with its meter facts written to a new folder."""
-    fleet = Fleet(spark, tables_dir)
+    fleet = Fleet(spark, tables_dir, models_dir=models_dir)
     path = os.path.join(new_run_dir(spark, "meter-facts"), "meters")
     meters_table(fleet, mode).write.parquet(path)
     return MetersFleet(fleet, spark.read.parquet(path), mode)

@@ -2,9 +2,9 @@
 
 All three read only the train segment of each meter's holdout split, so a
 backtest with the fitted models never sees its own test day.  Scalers and
-drift are plain aggregations.  Networks are fitted per meter with
-``applyInPandas``: one group is one meter's train segment (bounded by the
-length of that meter's series), and the fit itself is NumPy inside the task.
+drift are plain aggregations.  Networks are fitted with ``applyInPandas`` on
+pieces of a meter's train segment, whose sums are then added up, so a long
+series takes more tasks and not larger ones.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from gridcast.functions import lstm as lstm_module
 from gridcast.functions.columns import add_steps, scaled
 from gridcast.functions.shipping import ship_with_tasks
 from gridcast.operators.features import calendar_features
-from gridcast.operators.grid import split_columns
+from gridcast.operators.grid import counter_resets, split_columns
+from gridcast.operators.metrics import mape
 from gridcast.plans.fleet import Fleet
-from gridcast.plans.model_jobs import fitted_drift
+from gridcast.plans.model_jobs import fitted_drift, fitted_lines, holdout_wape
 from gridcast.session import completed_steps, mark_completed, new_run_dir
 from gridcast.sources import tables
 
@@ -259,6 +260,82 @@ def fit_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def drift_since_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-meter energy drift since the counter last restarted, with its error on the holdout day.
+
+    A meter swap or a restart in the train segment no longer bends the slope.
+    The drift table is written beside the report that is returned.
+    """
+    fleet = Fleet(spark, tables_dir)
+    rows = fleet.observed_split
+    restarts = counter_resets(rows.where("segment = 'train'")).groupBy(C.KEY).agg(F.count("*").alias("restarts"), F.max("idx").alias("restart"))
+    rows = rows.join(restarts, C.KEY, "left")
+    last_run = rows.where((F.col("segment") == "train") & (F.col("idx") >= F.coalesce("restart", F.lit(0))))
+    facts = last_run.groupBy(C.KEY).agg(
+        F.coalesce(F.max("restarts"), F.lit(0)).alias("restarts"), F.min(F.when(F.col(C.COUNTER).isNotNull(), F.col(C.TS))).alias("run_start"),
+        F.max("n").alias("n"),
+    )
+    lines = facts.join(fitted_lines(last_run), C.KEY)
+    day = rows.where((F.col("segment") == "test") & (F.col("step") <= fleet.horizon)).select(C.KEY, "step", F.col(C.COUNTER).alias("actual"))
+    errors = mape(day.join(lines, C.KEY).withColumn("predicted", F.col("anchor") + F.col("slope") * F.col("step")), (C.KEY,))
+    run = new_run_dir(spark, "drift-since-restart")
+    path = os.path.join(run, "report")
+    lines.join(errors, C.KEY, "left").select(
+        C.KEY, "restarts", "run_start", "anchor", "slope", F.when(F.col("n") >= C.MIN_BACKTEST_ROWS, F.col("mape")).alias("mape")
+    ).write.parquet(path)
+    report = spark.read.parquet(path)
+    report.select(*tables.DRIFT_COLUMNS).write.parquet(tables.table_path(run, "drift"))
+    return report
+
+
+def promote_into(spark: SparkSession, tables_dir: str, out_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Refits all models and writes the better ones, meter by meter, to a new folder ``out_dir``; returns the choices.
+
+    The stored models lie in ``models_dir`` (``tables_dir`` if not given).  A
+    meter's scalers, drift and network all come from the side that one table of
+    choices names, and that table is written before them.  A run that was stopped
+    goes on with it, so no meter ever gets a mix; :func:`promoted_models` only
+    gives out a folder whose three tables are finished.  Meters that can't be
+    scored keep what is stored.
+    """
+    stored_dir, refit_dir = models_dir or tables_dir, os.path.join(out_dir, "refit")
+    done = completed_steps(spark, out_dir)
+    choices_path = os.path.join(out_dir, "choices")
+    if "choices" not in done:
+        if "networks" not in completed_steps(spark, refit_dir):
+            publish_models(spark, tables_dir, refit_dir)
+        stored, refit = (
+            holdout_wape(spark, tables_dir, models).withColumnRenamed("wape_activepower", name)
+            for name, models in (("stored_wape", stored_dir), ("refit_wape", refit_dir))
+        )
+        scored = Fleet(spark, tables_dir).profile.where(F.col("n") >= C.MIN_BACKTEST_ROWS).select(C.KEY)
+        scored = scored.join(stored, C.KEY, "left").join(refit, C.KEY, "left")
+        better = F.col("refit_wape").isNotNull() & (F.col("stored_wape").isNull() | (F.col("refit_wape") < F.col("stored_wape")))
+        scored.withColumn("choice", F.when(better, "refit").otherwise("stored")).write.mode("overwrite").parquet(choices_path)
+        mark_completed(spark, out_dir, "choices")
+    choices = spark.read.parquet(choices_path)
+    refitted = choices.where("choice = 'refit'").select(C.KEY)
+    for name, columns in (("scalers", tables.SCALER_COLUMNS), ("drift", tables.DRIFT_COLUMNS), ("networks", tables.NETWORK_COLUMNS)):
+        if name not in done:
+            old, new = (tables.read_table(spark, folder, name).select(*columns) for folder in (stored_dir, refit_dir))
+            chosen = old.join(refitted, C.KEY, "left_anti").unionByName(new.join(refitted, C.KEY, "left_semi"))
+            chosen.write.mode("overwrite").parquet(tables.table_path(out_dir, name))
+            mark_completed(spark, out_dir, name)
+    return choices
+
+
+def promoted_models(spark: SparkSession, out_dir: str) -> str:
+    """``out_dir`` if a promotion has finished there, to be used as a ``models_dir``."""
+    if not {"scalers", "drift", "networks"} <= completed_steps(spark, out_dir):
+        raise ValueError(f"the models in {out_dir} aren't finished; run the promotion again with this folder")
+    return out_dir
+
+
+def promote_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refits every meter's models and publishes them where they beat the stored ones on the holdout day."""
+    return promote_into(spark, tables_dir, new_run_dir(spark, "promoted-models"))
+
+
 def train_fleet_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refits and publishes scalers, drift and networks; returns what was published per meter."""
     from gridcast.operators.models import model_bundle

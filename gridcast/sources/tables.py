@@ -6,10 +6,12 @@ prunes the Parquet scan and pushes filters into it.
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast import config as C
 from gridcast.functions.columns import nan_to_null
@@ -49,22 +51,46 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """CSV files grouped by their header line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+    )
+    # Lines of one block are numbered in order, so a file's first line has the smallest number in its first block.
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():  # one short row for each file
+        found.setdefault(row["header"].strip("\r\ufeff"), []).append(row["file"])
+    return found
+
+
 def scan_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered readings CSV, read as text and cast by column name.
+    """Readings from headered CSV files, each bound by the names in its own header.
 
-    Reading with a schema would bind columns by position; reading strings
-    and casting by name keeps a reordered file correct.  ``received_at`` is
-    optional in a CSV export and is NULL when absent.
+    Files may order their columns differently and have others besides; those
+    are ignored.  Ids may be quoted, with doubled quotes inside.  An empty or NaN
+    measure is NULL, and so is one that isn't a number.  ``received_at`` is
+    optional and NULL where a file lacks it.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = set(raw.columns)
-    received = F.col(C.RECEIVED) if C.RECEIVED in cols else F.lit(None)
-    return raw.select(
-        F.col(C.KEY).alias(C.KEY),
-        F.to_timestamp_ntz(F.col(C.TS)).alias(C.TS),
-        *[nan_to_null(F.col(m).try_cast("double")).alias(m) for m in C.MEASURES],
-        F.to_timestamp_ntz(received).alias(C.RECEIVED),
-    )
+    out = None
+    for header, files in _files_by_header(spark, path).items():
+        names = next(csv.reader([header]))
+        fields = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        raw = spark.read.csv(files, schema=fields, header=True, escape='"', enforceSchema=True)
+        at = {name.strip(): F.col(f"_{i}") for i, name in enumerate(names)}
+        missing = {C.KEY, C.TS, *C.MEASURES} - at.keys()
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {sorted(missing)}")
+        part = raw.select(
+            at[C.KEY].alias(C.KEY),
+            F.to_timestamp_ntz(at[C.TS]).alias(C.TS),
+            *[nan_to_null(at[m].try_cast("double")).alias(m) for m in C.MEASURES],
+            F.to_timestamp_ntz(at.get(C.RECEIVED, F.lit(None))).alias(C.RECEIVED),
+        )
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError(f"no CSV files in {path}")
+    return out
 
 
 def read_scalers(spark: SparkSession, tables_dir: str) -> DataFrame:
