@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from gridcast.llm.secrets import RULES, find_secrets
 from gridcast.llm.source_mixing import mix_sources
 from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.token_counts import count_tokens
-from gridcast.llm.token_alignment import score_alignment
+from gridcast.llm.token_alignment import align_tokens
 from gridcast.llm.toxicity import score_toxicity
 from gridcast.llm.training_sample import fold
 from gridcast.llm.vector_search import nearest_vectors
@@ -97,11 +98,15 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest() if text else ""
+
+
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies match in every document, and how usual those matches are."""
-    scored = score_alignment(read_table(spark, tables_dir, "documents"), tokenizer_file(COUNTED_WITH), tokenizer_file(ALIGNED_WITH))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(COUNTED_WITH), tokenizer_file(ALIGNED_WITH), keep=_digest)
+    links = F.col("n_groups").alias("n_links")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,11 +17,12 @@ from gridcast.llm.text_pieces import Remembered, blank_pieces, byte_level_charac
 from gridcast.llm.token_counts import read_tokenizer
 from gridcast.llm.word_hashing import slices, text_bytes
 
-# Links that a task gathers before it adds them up.
-GATHERED_LINKS = 4_000_000
+# Distinct pairs that a task gathers before it adds them up.
+GATHERED_PAIRS = 1_000_000
 # Texts are encoded in slices of about this many bytes; the larger, the oftener their pieces repeat.
-ENCODED_BYTES = 4_000_000
-_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+ENCODED_BYTES = 1_000_000
+# New pieces that are encoded as one text.
+JOINED_PIECES = 200
 
 
 def gallop(wanted: np.ndarray, values: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -72,13 +73,37 @@ class _Aligner:
         self._b = SentencePieceProcessor(model_proto=sentencepiece_model)
         value = {character: byte for byte, character in byte_level_characters().items()}
         self._bytes_a = np.array([bytes(map(value.get, a.id_to_token(i))) for i in range(a.get_vocab_size(with_added_tokens=False))], object)
+        self._length_a = np.array(list(map(len, self._bytes_a)))
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._bytes_b = np.array([bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], object)
         self._blank = [self._b.piece_to_id("▁")]
         # What stands for a token in the text form of groups: inside its side of a group, and at the end of it.
         self._text_a, self._text_b = ([np.array([f"{i}{after}" for i in range(len(table))], object) for after in (",", last)]
                                       for table, last in ((self._bytes_a, "|"), (self._bytes_b, ";")))
-        self._encode_a = Remembered(lambda new: [np.array(e.ids, "<u4").tobytes() for e in a.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)])
+        self.n_ids_b = len(self._bytes_b)
+        # Ids of A and B as one number, which mostly fits 32 bits.
+        self.pair_type = "<u4" if len(self._bytes_a) * self.n_ids_b < 2**32 else "<u8"
+        self._a = a
+        self._encode_a = Remembered(self._new_pieces)
+
+    def _new_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """A's ids of each piece, as 32-bit numbers.
+
+        Pieces are encoded many to a text, which saves most of the cost of a call: a
+        piece begins with a blank, where the text is cut again unless white space stands before it.
+        """
+        joined = [i for i, p in enumerate(pieces) if not p.decode()[-1].isspace()]
+        groups = [joined[i : i + JOINED_PIECES] for i in range(0, len(joined), JOINED_PIECES)]
+        groups += [[i] for i in set(range(len(pieces))).difference(joined)]
+        out = [b""] * len(pieces)
+        texts = [b"".join([pieces[i] for i in group]).decode() for group in groups]
+        for group, encoding in zip(groups, self._a.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            cuts = 4 * np.searchsorted(np.cumsum(self._length_a[ids]), np.cumsum([len(pieces[i]) for i in group]), "left") + 4
+            ids, start = ids.tobytes(), 0
+            for i, cut in zip(group, cuts.tolist(), strict=True):
+                out[i], start = ids[start:cut], cut
+        return out
 
     def _tokens(self, pieces: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For A and B: the ids of all pieces in a row, and how many each piece has; none where bytes get lost."""
@@ -97,8 +122,8 @@ class _Aligner:
                 lost |= [b"".join(table[ids[e - k : e]].tolist()) != p for e, k, p in zip(ends.tolist(), n.tolist(), pieces.to_pylist(), strict=True)]
         return [(ids[np.repeat(~lost, n)], np.where(lost, 0, n)) for ids, n in (a, b)]
 
-    def align(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Groups and links of each text; columns as in :func:`align_tokens`."""
+    def align(self, texts: pa.Array, keep: Callable[[str], str]) -> dict[str, pa.Array]:
+        """Token counts, groups and links of each text, as in :func:`align_tokens`."""
         texts = texts.fill_null("").cast(pa.large_string())
         led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
         pieces = blank_pieces(*text_bytes(led))
@@ -127,53 +152,33 @@ class _Aligner:
         which = which[np.repeat(~lost, np.diff(bounds))]
         bounds = np.concatenate([[0], np.cumsum(np.where(lost, 0, np.diff(bounds)))])
         sums = [np.diff(np.concatenate([[0], np.cumsum(n[which])])[bounds]) for n in (n_a, n_b, n_links)]
-        links = ranges((np.cumsum(n_links) - n_links)[which], n_links[which])
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sums[2])]), pa.int32())
+        pairs = (ids_a[last_a] * self.n_ids_b + ids_b[last_b]).astype(self.pair_type)
+        links = pairs[ranges((np.cumsum(n_links) - n_links)[which], n_links[which])]
+        offsets = np.concatenate([[0], np.cumsum(sums[2])]).astype("<i4") * links.itemsize
         which = which.tolist()
-        groups = ["".join(map(texts_of.__getitem__, which[i:j]))[:-1] for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        groups = [keep("".join(map(texts_of.__getitem__, which[i:j]))[:-1]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         return {
-            **{name: pa.array(n, pa.int64()) for name, n in zip(_COUNTS, [*sums, sums[2]], strict=True)},
+            **{name: pa.array(n, pa.int64()) for name, n in zip(("n_a", "n_b", "n_groups"), sums, strict=True)},
             "groups": pa.array(groups, pa.string()),
-            "linked_a": pa.ListArray.from_arrays(offsets, pa.array(ids_a[last_a][links], pa.int32())),
-            "linked_b": pa.ListArray.from_arrays(offsets, pa.array(ids_b[last_b][links], pa.int32())),
+            "links": pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(offsets.astype("<i4")), pa.py_buffer(links)]),
         }
 
 
 _aligners: dict[int, _Aligner] = {}
 
 
-def align_tokens(docs: DataFrame, tokenizer_file: str, sentencepiece_file: str) -> DataFrame:
-    """Encodes each text of ``docs`` (``doc_id, text``) with vocabularies A and B and matches their tokens.
-
-    A is a byte-level vocabulary of the tokenizers library, which gets a blank
-    and the text, and B a sentence-piece model, which puts that blank there
-    itself.  Where a token of A and one of B end at the same byte, the text is
-    cut into groups and these two tokens are linked.  Returns for each row
-    ``doc_id, n_a, n_b`` (tokens), ``n_groups, n_links, groups, linked_a,
-    linked_b``.  ``groups`` reads ``a1,a2|b1;a3|b2,b3`` in token ids; the last
-    two hold the ids of each link, in order.  Null and empty texts, and texts
-    that one of the vocabularies doesn't give back byte for byte, have no tokens.
-    Repeated rows and null ids are treated like any row.
-    """
-    sc = docs.sparkSession.sparkContext
-    with open(sentencepiece_file, "rb") as file:
-        vocabularies = sc.broadcast((read_tokenizer(tokenizer_file), file.read()))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(vocabularies.value)
-        if key not in _aligners:
-            _aligners[key] = _Aligner(*vocabularies.value)
-        for batch in batches:
-            for part in slices(batch, max_bytes=ENCODED_BYTES):
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **_aligners[key].align(part.column("text"))})
+def _aligner(vocabularies: tuple[str, bytes]) -> _Aligner:
+    """The aligner of this Python worker, kept from task to task."""
+    key = hash(vocabularies)
+    if key not in _aligners:
+        _aligners[key] = _Aligner(*vocabularies)
+    return _aligners[key]
 
-    schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, linked_a array<int>, linked_b array<int>"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(align, schema)
 
-
-def _pair_keys(linked_a: pa.Array, linked_b: pa.Array) -> np.ndarray:
-    a, b = (np.asarray(c.flatten(), np.int64) for c in (linked_a, linked_b))
-    return a << 32 | b
+def _numbers(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows of a binary column, and where each row's begin and end."""
+    lengths = np.asarray(pc.binary_length(column), np.int64)
+    return np.frombuffer(b"".join(column.to_pylist()), kind), np.concatenate([[0], np.cumsum(lengths)]) // np.dtype(kind).itemsize
 
 
 def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -183,47 +188,68 @@ def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return distinct, total
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all texts: ``pair, n``; ``pair`` is A's id times 2^32 plus B's."""
+def count_pairs(links: DataFrame, kind: str) -> DataFrame:
+    """How often each number occurs in the binary column of ``links``: ``pair, n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, gathered = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+        keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for batch in batches:
-            keys.append(_pair_keys(*batch.columns))
-            counts.append(np.ones(len(keys[-1]), np.int64))
-            gathered += len(keys[-1])
-            if gathered > GATHERED_LINKS:
-                distinct, total = _added_up(keys, counts)
-                keys, counts, gathered = [distinct], [total], 0
+            distinct, times = np.unique(_numbers(batch.column(0), kind)[0], return_counts=True)
+            keys.append(distinct.astype(np.int64))
+            counts.append(times)
+            if sum(map(len, keys)) > GATHERED_PAIRS:
+                keys, counts = ([c] for c in _added_up(keys, counts))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in _added_up(keys, counts)], ["pair", "n"])
 
-    pairs = aligned.select("linked_a", "linked_b").mapInArrow(count, "pair long, n long")
-    return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
+    return links.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def score_alignment(docs: DataFrame, tokenizer_file: str, sentencepiece_file: str) -> DataFrame:
-    """:func:`align_tokens` and how usual each text's links are in all of them.
+def align_tokens(docs: DataFrame, tokenizer_file: str, sentencepiece_file: str, keep: Callable[[str], str] = str) -> DataFrame:
+    """Encodes each text of ``docs`` (``doc_id, text``) with vocabularies A and B and matches their tokens.
 
-    Adds ``n_best``, the links whose pair is the most frequent one of B's id
-    (ties included), and ``count_sum``, the frequencies of all its links added
-    up.  The table of pairs goes to every worker: linked tokens end together,
-    so one is the end of the other, and a vocabulary has at most as many such
-    pairs as bytes in its tokens, however large the corpus.
+    A is a byte-level vocabulary of the tokenizers library, which gets a blank
+    and the text, and B a sentence-piece model, which puts that blank there
+    itself.  Where a token of A and one of B end at the same byte, the text is
+    cut into groups and these two tokens are linked, so there is one link for each group.
+
+    Returns for each row ``doc_id, n_a, n_b`` (tokens), ``n_groups, groups,
+    n_best, count_sum``.  ``groups`` reads ``a1,a2|b1;a3|b2,b3`` in token ids;
+    where that is too long to carry along, ``keep`` says what to make of it.  A
+    pair's count is how often it is linked in all texts: ``n_best`` are the links
+    whose pair has the highest count of B's id (ties included), and ``count_sum``
+    adds up the counts of all links.
+
+    Null and empty texts, and texts that one of the vocabularies doesn't give
+    back byte for byte, have no tokens.  Repeated rows and null ids are treated
+    like any row.  The table of pairs goes to every worker: linked tokens end
+    together, so one is the end of the other, and vocabularies have at most as many
+    such pairs as bytes in their tokens, however large the corpus.
     """
-    aligned = stored(align_tokens(docs, tokenizer_file, sentencepiece_file), "aligned-tokens")
-    table = count_links(aligned).toArrow().sort_by("pair")
+    sc = docs.sparkSession.sparkContext
+    with open(sentencepiece_file, "rb") as file:
+        files = read_tokenizer(tokenizer_file), file.read()
+    vocabularies, aligner = sc.broadcast(files), _Aligner(*files)
+    kind, n_ids_b = aligner.pair_type, aligner.n_ids_b
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, max_bytes=ENCODED_BYTES):
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), **_aligner(vocabularies.value).align(part.column("text"), keep)})
+
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
+    aligned = stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(align, schema), "aligned-tokens")
+    table = count_pairs(aligned.select("links"), kind).toArrow().sort_by("pair")
     pairs, counts = (np.asarray(table.column(name).combine_chunks(), np.int64) for name in ("pair", "n"))
-    of_b = pairs & 0xFFFFFFFF
-    highest = np.zeros(int(of_b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, of_b, counts)
-    known = docs.sparkSession.sparkContext.broadcast((pairs, counts, counts == highest[of_b]))
+    highest = np.zeros(n_ids_b, np.int64)
+    np.maximum.at(highest, pairs % n_ids_b, counts)
+    known = sc.broadcast((pairs.astype(kind), counts, counts == highest[pairs % n_ids_b]))
 
     @F.arrow_udf("struct<n_best: long, count_sum: long>")
-    def usual(linked_a: pa.Array, linked_b: pa.Array) -> pa.Array:
+    def usual(links: pa.Array) -> pa.Array:
         pairs, counts, best = known.value
-        place = np.searchsorted(pairs, _pair_keys(linked_a, linked_b))
-        bounds = np.concatenate([[0], np.cumsum(np.asarray(linked_a.value_lengths(), np.int64))])
+        found, bounds = _numbers(links, kind)
+        place = np.searchsorted(pairs, found)
         sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(v[place], dtype=np.int64)])[bounds])) for v in (best, counts)]
         return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
-    return aligned.withColumn("usual", usual("linked_a", "linked_b")).select(*aligned.columns, "usual.n_best", "usual.count_sum")
+    return aligned.withColumn("usual", usual("links")).select("doc_id", "n_a", "n_b", "n_groups", "groups", "usual.n_best", "usual.count_sum")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from gridcast.llm import queries
 from gridcast.llm.packing import pack_documents
 from gridcast.llm.text_pieces import byte_level_characters
-from gridcast.llm.token_alignment import common_ends, score_alignment
+from gridcast.llm.token_alignment import common_ends, align_tokens
 
 BYTE_LEVEL, SENTENCE_PIECE, CASELESS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model", "word_bpe_49k.json"))
 PARTS = ["a", "the", "The", "'s", "'LL", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "é", "É", "日本", "ñ", "42", "$", ",", ".", "!",
@@ -52,7 +52,7 @@ def aligned(text, a, b, value):
     return groups, links, len(ids_a), len(ids_b)
 
 
-def test_alignment_is_that_of_whole_texts(spark, texts):
+def test_alignment_is_that_of_whole_texts(spark, texts, scratch):
     a, b = Tokenizer.from_file(BYTE_LEVEL), SentencePieceProcessor(model_file=SENTENCE_PIECE)
     a.encode_special_tokens = True
     value = {character: byte for byte, character in byte_level_characters().items()}
@@ -61,27 +61,27 @@ def test_alignment_is_that_of_whole_texts(spark, texts):
     best = defaultdict(int)
     for (_, of_b), n in counts.items():
         best[of_b] = max(best[of_b], n)
-    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, groups string").repartition(4)
-    rows = score_alignment(docs, BYTE_LEVEL, SENTENCE_PIECE).collect()
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids_a string").repartition(4)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = queries.aligned_tokens(spark, scratch).collect()
     assert len(rows) == len(texts)
     for row in rows:
         groups, links, n_a, n_b = expected[row["doc_id"]]
         assert (row["n_a"], row["n_b"], row["n_groups"], row["n_links"]) == (n_a, n_b, len(groups), len(links))
-        assert row["groups"] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        assert row["groups_sha256"] == (hashlib.sha256(written.encode()).hexdigest() if written else "")
         assert row["count_sum"] == sum(counts[link] for link in links)
         assert row["n_best"] == sum(counts[link] == best[link[1]] for link in links)
 
 
-def test_query_hashes_groups_but_not_an_empty_text(spark, scratch):
-    spark.createDataFrame([(1, "two words"), (2, ""), (3, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
-    found = {r["doc_id"]: r for r in queries.aligned_tokens(spark, scratch).collect()}
-    groups = score_alignment(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), BYTE_LEVEL, SENTENCE_PIECE).first()["groups"]
-    assert found[1]["groups_sha256"] == hashlib.sha256(groups.encode()).hexdigest()
-    assert found[2]["groups_sha256"] == found[3]["groups_sha256"] == "" and found[2]["n_a"] == 0
+def test_groups_are_written_in_ids(spark):
+    row = align_tokens(spark.createDataFrame([(1, "unbelievable words")], "doc_id long, text string"), BYTE_LEVEL, SENTENCE_PIECE).first()
+    groups = [[side.split(",") for side in group.split("|")] for group in row["groups"].split(";")]
+    assert (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups)) == (row["n_a"], row["n_b"], row["n_best"])
 
 
 def test_empty_table(spark):
-    assert score_alignment(spark.createDataFrame([], "doc_id long, text string"), BYTE_LEVEL, SENTENCE_PIECE).count() == 0
+    assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), BYTE_LEVEL, SENTENCE_PIECE).count() == 0
 
 
 def test_common_ends_of_lists_of_any_density():
