@@ -646,3 +646,67 @@ SELECT r.* FROM readings r ANTI JOIN win USING (entity_id, "timestamp")
 UNION ALL
 SELECT entity_id, "timestamp", w.a, w.p, w.v, w.c, w.ft FROM win
 """
+
+_SLOTS = """
+slots AS (
+  SELECT entity_id, time_bucket(INTERVAL 10 MINUTE, "timestamp") AS slot,
+    """ + ",\n    ".join(f"""(list({m} ORDER BY "timestamp" DESC, received_at DESC, {m} DESC) FILTER ({m} IS NOT NULL))[1] AS {m}""" for m in (
+    "activepower", "totalpowerfactor", "voltaje_promedio", "activeenergyimport_absoluto")) + """
+  FROM clean
+  WHERE "timestamp" >= TIMESTAMP '2026-02-10 00:00:00' AND "timestamp" < TIMESTAMP '2026-06-01 00:00:00'
+  GROUP BY ALL
+)"""
+
+CLEAN_READINGS_SQL = _with(_CLEAN, _SLOTS) + """
+SELECT entity_id, slot AS "timestamp", activepower, totalpowerfactor, voltaje_promedio, activeenergyimport_absoluto FROM slots
+"""
+
+DAILY_ENERGY_SQL = _with(_CLEAN, _SLOTS) + """,
+used AS (
+  SELECT entity_id, lag(slot) OVER w AS since, slot AS until,
+    greatest(activeenergyimport_absoluto - lag(activeenergyimport_absoluto) OVER w, 0) AS kwh
+  FROM slots WHERE activeenergyimport_absoluto IS NOT NULL
+  WINDOW w AS (PARTITION BY entity_id ORDER BY slot)
+),
+days AS (SELECT unnest(generate_series(TIMESTAMP '2026-02-10', TIMESTAMP '2026-05-31', INTERVAL 1 DAY)) AS d)
+SELECT entity_id, CAST(d AS DATE) AS day,
+  sum(kwh * (epoch(least(until, d + INTERVAL 1 DAY)) - epoch(greatest(since, d))) / (epoch(until) - epoch(since))) AS energy_kwh
+FROM used JOIN days ON since < d + INTERVAL 1 DAY AND until > d
+GROUP BY ALL
+"""
+
+ATYPICAL_DAYS_SQL = _with(_CLEAN, _SLOTS) + """,
+load AS (SELECT entity_id, slot, CAST(slot AS DATE) AS day, activepower AS power FROM slots WHERE activepower IS NOT NULL),
+compared AS (
+  SELECT a.entity_id, a.day, a.power, median(b.power) AS usual
+  FROM load a JOIN load b ON a.entity_id = b.entity_id AND a.day <> b.day
+    AND (epoch(a.slot) - epoch(b.slot)) % (7 * 86400) = 0
+  GROUP BY a.entity_id, a.slot, a.day, a.power
+)
+SELECT entity_id, day, count(*) AS steps, avg(power) AS power, avg(usual) AS usual,
+  CASE WHEN sum(abs(usual)) > 0 THEN 100 * sum(abs(power - usual)) / sum(abs(usual)) END AS deviation
+FROM compared GROUP BY ALL
+"""
+
+DRIFT_SINCE_RESTART_SQL = _with(*_GRIDDED, _SPLIT) + """,
+seen AS (
+  SELECT entity_id, "timestamp", idx, n, activeenergyimport_absoluto AS v,
+    lag(activeenergyimport_absoluto) OVER (PARTITION BY entity_id ORDER BY idx) AS before
+  FROM split WHERE segment = 'train' AND activeenergyimport_absoluto IS NOT NULL
+),
+restarts AS (SELECT entity_id, count(*) AS restarts, max(idx) AS last_restart FROM seen WHERE v < before GROUP BY entity_id),
+fit AS (
+  SELECT entity_id, min("timestamp") AS run_start, arg_max(v, idx) AS anchor,
+    CASE WHEN count(*) > 1 THEN (arg_max(v, idx) - arg_min(v, idx)) / (max(idx) - min(idx)) END AS slope
+  FROM seen LEFT JOIN restarts USING (entity_id) WHERE idx >= coalesce(last_restart, 0) GROUP BY entity_id
+),
+errors AS (
+  SELECT entity_id, avg(abs(s.activeenergyimport_absoluto - anchor - slope * step) / abs(s.activeenergyimport_absoluto)) AS m,
+    bool_or(slope IS NULL) AS bad
+  FROM split s LEFT JOIN fit USING (entity_id)
+  WHERE segment = 'test' AND step <= 144 AND abs(s.activeenergyimport_absoluto) > 1e-9 GROUP BY entity_id
+)
+SELECT r.entity_id, coalesce(restarts, 0) AS restarts, run_start, anchor, slope,
+  CASE WHEN r.n >= 960 AND NOT bad THEN 100 * m END AS mape
+FROM regular r LEFT JOIN restarts USING (entity_id) LEFT JOIN fit USING (entity_id) LEFT JOIN errors USING (entity_id)
+"""

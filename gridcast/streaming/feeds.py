@@ -87,7 +87,9 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
     Each row remembers which upload it came from, so a key updated by
     several files keeps the latest file_time, then file_name, then line_no,
     whatever the batch boundaries.  Quarantine rows are written to one
-    folder per batch, so a replayed batch replaces its own rows.
+    folder per batch, so a replayed batch replaces its own rows.  The part of a
+    file that lands before its header waits for it; meanwhile its lines are in
+    the quarantine folder ``batch=-1``.
     """
     order_cols = ("_file_time", "_file_name", "_line_no")
     started = os.path.join(checkpoint, "_staging", "base")
@@ -102,11 +104,22 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
         mark_completed(spark, started, "copied")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A file may come in several parts, so later batches find its header here.
-        headers = os.path.join(checkpoint, "_staging", "headers")
-        batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(os.path.join(headers, f"batch={batch_id}"))
-        earlier = spark.read.parquet(headers).where(F.col("batch") < batch_id).select(*batch.columns)
-        parsed = uploads.parse_lines(batch.unionByName(earlier.join(batch.select("file_name").distinct(), "file_name", "left_semi")))
+        # A file may come in several parts.  Later parts find its header here; parts before it wait for it.
+        headers, waiting = (os.path.join(checkpoint, "_staging", name) for name in ("headers", "waiting"))
+        new_headers = batch.where(F.col("line_no") == 1)
+        new_headers.write.mode("overwrite").parquet(os.path.join(headers, f"batch={batch_id}"))
+        known = spark.read.parquet(headers).where(F.col("batch") <= batch_id).select(*batch.columns)
+        batch.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(
+            os.path.join(waiting, f"batch={batch_id}")
+        )
+        held = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).select(*batch.columns)
+        ready = batch.where(F.col("line_no") > 1).unionByName(held.join(new_headers.select("file_name"), "file_name", "left_semi").select(*batch.columns))
+        ready = ready.join(known.select("file_name"), "file_name", "left_semi").select(*batch.columns)
+        files = ready.select("file_name").distinct()
+        parsed = uploads.parse_lines(ready.unionByName(known.join(files, "file_name", "left_semi").select(*batch.columns)))
+        # Lines that still wait are listed as bad until their header comes.
+        still = uploads.parse_lines(held.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns))
+        uploads.quarantined_lines(still).write.mode("overwrite").parquet(os.path.join(quarantine, "batch=-1"))
         staged = os.path.join(checkpoint, "_staging", f"batch={batch_id}")
         parsed.write.mode("overwrite").parquet(staged)
         parsed = spark.read.parquet(staged)

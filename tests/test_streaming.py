@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridcast.plans import coverage_jobs, upload_jobs
-from gridcast.sources import tables
+from gridcast.sources import tables, uploads
 from gridcast.streaming import feeds
 from gridcast.streaming.tables import upsert_partitions
 from gridcast.testing.compare import diff_tables, rows_of
@@ -114,19 +114,27 @@ def test_streamed_uploads_equal_the_batch_merge(spark, scratch):
     assert not same(q, upload_jobs.upload_quarantine(spark, tables_dir))
 
 
-def test_an_upload_in_two_parts_keeps_its_lines(spark, scratch):
+@pytest.mark.parametrize("header_last", [False, True])
+def test_an_upload_in_parts_ends_as_in_the_batch_merge(spark, scratch, header_last):
     tables_dir = data_dir("sf0.001")
     lines = pq.read_table(tables.table_path(tables_dir, "upload_lines")).to_pandas()
     lines = lines[lines["file_name"] == lines["file_name"].min()].sort_values("line_no")
     landing = os.path.join(scratch, "uploads")
     os.makedirs(landing)
-    for i, part in enumerate((lines.iloc[:5], lines.iloc[5:])):
+    parts = [lines.iloc[:5], lines.iloc[5:]]
+    for i, part in enumerate(parts[::-1] if header_last else parts):
         path = os.path.join(landing, f"part-{i}.parquet")
-        part.to_parquet(path, index=False)
+        part.to_parquet(path, index=False, coerce_timestamps="us")
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     table, quarantine, cp = (os.path.join(scratch, n) for n in ("readings", "quarantine", "cp"))
-    feeds.merge_uploads_stream(spark, landing, tables.table_path(tables_dir, "readings"), table, quarantine, cp, max_files=1)
-    assert spark.read.parquet(quarantine).where("reason = 'bad_header'").count() == 0
+    stored = tables.table_path(tables_dir, "readings")
+    feeds.merge_uploads_stream(spark, landing, stored, table, quarantine, cp, max_files=1)
+    parsed = uploads.parse_lines(spark.read.parquet(landing))
+    expected = uploads.merge_into_readings(spark.read.parquet(stored), uploads.parsed_readings(parsed))
+    found = spark.read.parquet(table).select(*expected.columns)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    bad = uploads.quarantined_lines(parsed)
+    assert sorted(map(tuple, spark.read.parquet(quarantine).select(*bad.columns).collect())) == sorted(map(tuple, bad.collect()))
 
 
 def test_an_upsert_stopped_in_the_middle_of_the_swap_loses_nothing(spark, scratch):
