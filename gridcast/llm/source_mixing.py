@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.storage import stored
+
 # A Poisson count with a larger mean is drawn as a sum of counts with means up to this.
 PART_MEAN = 16.0
 # P(count > 96) is below 1e-40 at a mean of 16.
 LARGEST_PART = 96
+# The table of rates goes to every executor while it has at most this many sources (800 bytes each).
+BROADCAST_SOURCES = 10_000
+# With more sources, the documents of each are dealt to this many groups before they meet their rate.
+SALTS = 64
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5, passes: float = 1.0) -> DataFrame:
@@ -70,8 +76,15 @@ def mix_sources(
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), F.col("source").alias("drawn_from"))
     one_part = lambda i: F.size(F.filter(F.col("sums"), lambda p: p < _uniform(F.lit(seed), F.col("draw"), i)))
     count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda done, i: done + one_part(i))
+    rates = stored(rates, "source-rates")
+    same_source = F.col("drawn_from").eqNullSafe(F.col("rated"))
+    if rates.count() <= BROADCAST_SOURCES:
+        rated = rows.join(F.broadcast(rates), same_source)
+    else:
+        rates = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        rated = rows.join(rates, same_source & (F.pmod("draw", F.lit(SALTS)) == F.col("salt")))
     repeated = (
-        rows.join(rates, F.col("drawn_from").eqNullSafe(F.col("rated")))
+        rated
         .withColumn("count", count)
         .where("count > 0")
         .select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("repetition"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from gridcast.llm import minhash_dedup
+from gridcast.llm import minhash_dedup, source_mixing
 from gridcast.llm.components import connected_components
 from gridcast.llm.language_id import identify_languages
 from gridcast.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
@@ -138,7 +138,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
 
 
-def test_sources_meet_their_weights(spark, empty):
+def test_sources_meet_their_weights(spark, empty, monkeypatch):
     docs = spark.range(6000).selectExpr("id doc_id", "repeat('x', 99) text", "if(id < 5000, 'big', if(id < 5990, 'small', null)) source")
     mixed = mix_sources(docs, {"big": 1, "small": 3}, passes=5.0)
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
@@ -147,6 +147,8 @@ def test_sources_meet_their_weights(spark, empty):
     drawn = Counter(r["doc_id"] for r in mixed.where("source = 'small'").collect())
     assert np.var([drawn[i] for i in range(5000, 5990)]) == pytest.approx(22500 / 990, rel=0.2)
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mix_sources(docs.repartition(7), {"big": 1, "small": 3}, passes=5.0).collect()))
+    monkeypatch.setattr(source_mixing, "BROADCAST_SOURCES", 0)
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mix_sources(docs, {"big": 1, "small": 3}, passes=5.0).collect()))
     assert source_rates(docs).agg(F.sum("weight")).first()[0] == pytest.approx(1)
     assert mix_sources(empty).count() == 0 and mix_sources(docs, {}).count() == 0
 
