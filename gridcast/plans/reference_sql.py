@@ -647,6 +647,31 @@ UNION ALL
 SELECT entity_id, "timestamp", w.a, w.p, w.v, w.c, w.ft FROM win
 """
 
+READINGS_HISTORY_SQL = _UPLOAD_PARSE + """,
+arrivals AS (
+  SELECT entity_id, "timestamp", file_time AS valid_from, file_name, line_no,
+    [activepower, totalpowerfactor, voltaje_promedio, activeenergyimport_absoluto] AS m FROM good
+  UNION ALL
+  SELECT entity_id, "timestamp", received_at, NULL, NULL,
+    list_transform([activepower, totalpowerfactor, voltaje_promedio, activeenergyimport_absoluto],
+      lambda x: CASE WHEN NOT isnan(x) THEN x END) FROM readings
+),
+counting AS (
+  SELECT * FROM arrivals
+  QUALIFY row_number() OVER (PARTITION BY entity_id, "timestamp", valid_from
+    ORDER BY file_name DESC NULLS LAST, line_no DESC NULLS LAST, m[1] DESC NULLS LAST, m[2] DESC NULLS LAST,
+      m[3] DESC NULLS LAST, m[4] DESC NULLS LAST) = 1
+),
+versions AS (
+  SELECT * FROM counting
+  QUALIFY lag(m) OVER (PARTITION BY entity_id, "timestamp" ORDER BY valid_from) IS DISTINCT FROM m
+)
+SELECT entity_id, "timestamp", m[1] AS activepower, m[2] AS totalpowerfactor, m[3] AS voltaje_promedio,
+  m[4] AS activeenergyimport_absoluto, valid_from,
+  lead(valid_from) OVER (PARTITION BY entity_id, "timestamp" ORDER BY valid_from) AS valid_to
+FROM versions
+"""
+
 _SLOTS = """
 slots AS (
   SELECT entity_id, time_bucket(INTERVAL 10 MINUTE, "timestamp") AS slot,

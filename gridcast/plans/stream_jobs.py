@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast import config as C
 from gridcast.session import new_run_dir
 from gridcast.sources.tables import table_path
-from gridcast.streaming import feeds
+from gridcast.streaming import feeds, history
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,18 @@ def stream_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, table_path(tables_dir, "readings"), table, os.path.join(run, "pairs"), os.path.join(run, "checkpoint")
     )
     return spark.read.parquet(table).select(C.KEY, "day", "timestamps", "with_power")
+
+
+def stream_readings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each reading with the time that it was valid, from the live feed and the gateway files.
+
+    The run's folder also gets the compacted table of current readings and the quarantine of bad lines.
+    """
+    run = new_run_dir(spark, "stream-history")
+    log = os.path.join(run, "history")
+    history.record_readings(spark, table_path(tables_dir, "readings"), log, os.path.join(run, "checkpoint-readings"))
+    history.record_uploads(
+        spark, table_path(tables_dir, "upload_lines"), log, os.path.join(run, "quarantine"), os.path.join(run, "checkpoint-uploads")
+    )
+    history.compact(spark, log)
+    return history.readings_history(spark, log)

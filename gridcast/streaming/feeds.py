@@ -49,13 +49,56 @@ UPLOAD_SCHEMA = T.StructType(
 STATE_BUCKETS = 64
 
 
-def _feed(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """The rows of the live feed as they land."""
     r = spark.readStream.schema(READINGS_SCHEMA)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(stream_path(source))
 
 
+def upload_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """The lines of gateway files as they land."""
+    r = spark.readStream.schema(UPLOAD_SCHEMA)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
+    return r.parquet(stream_path(source))
+
+
+def parse_upload_batch(batch: DataFrame, batch_id: int, quarantine: str, checkpoint: str) -> DataFrame:
+    """Parses the lines of a micro-batch whose headers are known and appends the bad ones to ``quarantine``.
+
+    Quarantine rows are written to one folder per batch, so a replayed batch
+    replaces its own rows.  The part of a file that lands before its header
+    waits for it; meanwhile its lines are in the quarantine folder ``batch=-1``.
+    """
+    spark = batch.sparkSession
+    # A file may come in several parts.  Later parts find its header here; parts before it wait for it.
+    headers, waiting = (os.path.join(checkpoint, "_staging", name) for name in ("headers", "waiting"))
+    new_headers = batch.where(F.col("line_no") == 1)
+    new_headers.write.mode("overwrite").parquet(os.path.join(headers, f"batch={batch_id}"))
+    known = spark.read.parquet(headers).where(F.col("batch") <= batch_id).select(*batch.columns)
+    batch.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(
+        os.path.join(waiting, f"batch={batch_id}")
+    )
+    held = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).select(*batch.columns)
+    ready = batch.where(F.col("line_no") > 1).unionByName(held.join(new_headers.select("file_name"), "file_name", "left_semi").select(*batch.columns))
+    ready = ready.join(known.select("file_name"), "file_name", "left_semi").select(*batch.columns)
+    files = ready.select("file_name").distinct()
+    parsed = uploads.parse_lines(ready.unionByName(known.join(files, "file_name", "left_semi").select(*batch.columns)))
+    # Lines that still wait are listed as bad until their header comes.
+    still = uploads.parse_lines(held.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns))
+    uploads.quarantined_lines(still).write.mode("overwrite").parquet(os.path.join(quarantine, "batch=-1"))
+    staged = os.path.join(checkpoint, "_staging", f"batch={batch_id}")
+    parsed.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.parquet(staged)
+    # Each batch owns one partition folder; a replay overwrites it.
+    uploads.quarantined_lines(parsed).write.mode("overwrite").parquet(
+        os.path.join(quarantine, f"batch={batch_id}")
+    )
+    return parsed
+
+
 def ingest_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files: int | None = None) -> None:
     """Appends the distinct rows of the feed to ``table`` (partitioned by day).
@@ -76,7 +119,7 @@ def ingest_readings(spark: SparkSession, source: str, table: str, checkpoint: st
             b = b.join(old, cond, "left_anti")
         b.write.mode("append").partitionBy("day").parquet(table)
 
-    run_available(_feed(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
+    run_available(feed_stream(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
 
 
 def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source: str, table: str,
@@ -86,10 +129,7 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
     The table starts as a copy of the stored readings (partitioned by day).
     Each row remembers which upload it came from, so a key updated by
     several files keeps the latest file_time, then file_name, then line_no,
-    whatever the batch boundaries.  Quarantine rows are written to one
-    folder per batch, so a replayed batch replaces its own rows.  The part of a
-    file that lands before its header waits for it; meanwhile its lines are in
-    the quarantine folder ``batch=-1``.
+    whatever the batch boundaries.
     """
     order_cols = ("_file_time", "_file_name", "_line_no")
     started = os.path.join(checkpoint, "_staging", "base")
@@ -104,29 +144,7 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
         mark_completed(spark, started, "copied")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A file may come in several parts.  Later parts find its header here; parts before it wait for it.
-        headers, waiting = (os.path.join(checkpoint, "_staging", name) for name in ("headers", "waiting"))
-        new_headers = batch.where(F.col("line_no") == 1)
-        new_headers.write.mode("overwrite").parquet(os.path.join(headers, f"batch={batch_id}"))
-        known = spark.read.parquet(headers).where(F.col("batch") <= batch_id).select(*batch.columns)
-        batch.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(
-            os.path.join(waiting, f"batch={batch_id}")
-        )
-        held = spark.read.parquet(waiting).where(F.col("batch") <= batch_id).select(*batch.columns)
-        ready = batch.where(F.col("line_no") > 1).unionByName(held.join(new_headers.select("file_name"), "file_name", "left_semi").select(*batch.columns))
-        ready = ready.join(known.select("file_name"), "file_name", "left_semi").select(*batch.columns)
-        files = ready.select("file_name").distinct()
-        parsed = uploads.parse_lines(ready.unionByName(known.join(files, "file_name", "left_semi").select(*batch.columns)))
-        # Lines that still wait are listed as bad until their header comes.
-        still = uploads.parse_lines(held.join(known.select("file_name"), "file_name", "left_anti").select(*batch.columns))
-        uploads.quarantined_lines(still).write.mode("overwrite").parquet(os.path.join(quarantine, "batch=-1"))
-        staged = os.path.join(checkpoint, "_staging", f"batch={batch_id}")
-        parsed.write.mode("overwrite").parquet(staged)
-        parsed = spark.read.parquet(staged)
-        # Each batch owns one partition folder; a replay overwrites it.
-        uploads.quarantined_lines(parsed).write.mode("overwrite").parquet(
-            os.path.join(quarantine, f"batch={batch_id}")
-        )
+        parsed = parse_upload_batch(batch, batch_id, quarantine, checkpoint)
         good = uploads.parsed_readings(parsed)
         order = F.struct("file_time", "file_name", "line_no")
         vals = F.struct(*[F.col(m) for m in C.MEASURES], "file_time", "file_name", "line_no")
@@ -153,10 +171,7 @@ def merge_uploads_stream(spark: SparkSession, lines_source: str, readings_source
         upsert_partitions(spark, table, best.select(*win.columns), (C.KEY, C.TS), "day",
                           os.path.join(checkpoint, "_staging", f"upsert={batch_id}"))
 
-    src = spark.readStream.schema(UPLOAD_SCHEMA)
-    if max_files:
-        src = src.option("maxFilesPerTrigger", max_files)
-    run_available(src.parquet(stream_path(lines_source)).writeStream.foreachBatch(write), checkpoint)
+    run_available(upload_stream(spark, lines_source, max_files).writeStream.foreachBatch(write), checkpoint)
 
 
 def track_last_observed(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -181,7 +196,7 @@ def track_last_observed(spark: SparkSession, source: str, table: str, checkpoint
         upsert_partitions(spark, table, best, (C.KEY,), "bucket",
                           os.path.join(checkpoint, "_staging", f"batch={batch_id}"))
 
-    run_available(_feed(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
+    run_available(feed_stream(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
 
 
 def track_daily_coverage(spark: SparkSession, source: str, table: str, state: str, checkpoint: str,
@@ -217,4 +232,4 @@ def track_daily_coverage(spark: SparkSession, source: str, table: str, state: st
         upsert_partitions(spark, table, counts, (C.KEY, "day"), "day",
                           os.path.join(checkpoint, "_staging", f"coverage={batch_id}"))
 
-    run_available(_feed(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
+    run_available(feed_stream(spark, source, max_files).writeStream.foreachBatch(write), checkpoint)
