@@ -15,7 +15,7 @@ from gridcast.llm.vectors import matrix, unit, usable
 
 # Reference points: about the square root of the number of vectors, between these bounds.
 FEWEST_REFERENCES, MOST_REFERENCES = 64, 1024
-# Reference points closer than this cosine are one; else those in a dense spot would crowd out the others.
+# Reference points closer than this cosine, seen from the sample's mean, are one; else those in a dense spot would crowd out the others.
 REFERENCES_APART = 0.5
 # Nearest reference points that describe a vector, and how many two vectors must share to be compared.
 DESCRIBED_BY, SHARED = 6, 2
@@ -23,15 +23,29 @@ DESCRIBED_BY, SHARED = 6, 2
 BLOCK = 2000
 
 
-def reference_points(sample: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` of the sample's unit vectors, no two close together."""
-    chosen = sample[:1]
-    for v in sample[1:]:
+def reference_points(sample: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the sample's unit vectors, and the directions from there to up to ``most`` of them, no two close together.
+
+    Many text models give all vectors a common direction; taking the mean off leaves what tells them apart.
+    """
+    mean = sample.mean(0)
+    away = sample - mean
+    spread = np.abs(away).max(1) > 1e-9
+    if not spread.any():  # all alike
+        return np.zeros_like(mean), sample[:1]
+    away = unit(away[spread])
+    chosen = away[:1]
+    for v in away[1:]:
         if len(chosen) == most:
             break
         if (chosen @ v).max() < REFERENCES_APART:
             chosen = np.vstack([chosen, v])
-    return chosen
+    return mean, chosen
+
+
+def nearest_references(vectors: np.ndarray, mean: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The reference points that describe each unit vector, nearest first."""
+    return np.argsort(-((vectors - mean) @ points.T), 1, kind="stable")[:, :DESCRIBED_BY].astype(np.int32)
 
 
 def compare_listed(vectors: np.ndarray, nearest: np.ndarray, second: np.ndarray, crossing: bool, reference: int, copies: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +79,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     non-finite component, link with nothing.  Vectors of different lengths
     don't link.
 
+    Rows that repeat a vec_id count as other vectors: they link with each other.
+
     Equal vectors are one class with a number of copies.  A class is described
     by its nearest reference points, taken from a bounded sample, and entered
     in the list of each; classes on one list that share enough references are
@@ -85,10 +101,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
             for n in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == n))
                 rows = unit(matrix(part.column("embedding")))
-                points = references.get(int(n))
-                if points is None:  # a length so rare that the sample missed it
-                    points = unit(np.random.default_rng(int(n)).normal(size=(FEWEST_REFERENCES, int(n))))
-                nearest = np.argsort(-(rows @ points.T), 1, kind="stable")[:, :DESCRIBED_BY].astype(np.int32)
+                if int(n) in references:
+                    mean, points = references[int(n)]
+                else:  # a length so rare that the sample missed it
+                    mean, points = np.zeros(n), unit(np.random.default_rng(int(n)).normal(size=(FEWEST_REFERENCES, int(n))))
+                nearest = nearest_references(rows, mean, points)
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * nearest.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("class", "label", "copies", "embedding")), pa.array(np.full(len(rows), n, np.int32)), pa.ListArray.from_arrays(offsets, pa.array(nearest.reshape(-1)))],
