@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcast.llm.byte_grams import BUCKET_BITS, word_grams
 from gridcast.llm.training_sample import labelled_sample
@@ -114,7 +115,7 @@ def fit_language_model(texts: pa.Array, languages: np.ndarray) -> LanguageModel:
     return LanguageModel(names, (logs - logs.mean(0)).astype(np.float32), share >= 0.001)
 
 
-def identify_languages(docs: DataFrame, labelled_docs: DataFrame, per_language: int = 1000, most_languages: int = 1000) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled_docs: DataFrame, per_language: int = 1000, most_languages: int = 200, most_texts: int = 20_000) -> DataFrame:
     """Labels the spans of each text with the languages that ``labelled_docs`` (``doc_id, text, lang``) teaches.
 
     Returns for each row of ``docs`` (``doc_id, text``): ``doc_id, lang_pred,
@@ -122,14 +123,17 @@ def identify_languages(docs: DataFrame, labelled_docs: DataFrame, per_language:
     together they cover the text.  ``lang_pred`` is the language of most of
     the text's letters-bearing words and ``score`` their share.  Texts that are
     null or have no letter, and all texts if nothing is taught, are ``und``
-    with score 0 and no spans.  Up to ``per_language`` texts of each language
-    are learned from; more than ``most_languages`` languages are an error.
+    with score 0 and no spans.
+
+    The model learns the ``most_languages`` languages with the most texts, so rare
+    mistyped tags don't enlarge it, from up to ``per_language`` texts of each and
+    about ``most_texts`` in all.  These bounds concern only the learning: every text is labelled.
     """
     taught = labelled_docs.where("lang is not null and text is not null")
-    names = [row["lang"] for row in taught.select("lang").distinct().limit(most_languages + 1).collect()]
-    if len(names) > most_languages:
-        raise ValueError(f"more than {most_languages} languages")
-    sample = labelled_sample(taught, taught.selectExpr("doc_id", "lang label"), sorted(names), per_language)
+    sizes = taught.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    names = sorted(row["lang"] for row in sizes.collect())
+    per_language = min(per_language, -(-most_texts // max(len(names), 1)))
+    sample = labelled_sample(taught, taught.selectExpr("doc_id", "lang label"), names, per_language)
     fitted = fit_language_model(sample.column("text").combine_chunks(), np.array(sample.column("label").to_pylist())) if sample.num_rows else None
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 

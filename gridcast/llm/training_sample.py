@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,15 +15,11 @@ def fold(folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, values: list, per_value: int) -> pa.Table:
     """``text, label`` of up to ``per_value`` documents for each of the label values, picked by the hash of their ids.
 
-    ``labels`` has ``doc_id, label``.  The ids are picked first, so only the
-    sample's texts move.  The order is fixed, so a model fitted on it is too.
+    ``labels`` has ``doc_id, label``.  The ids of all values are picked first, in
+    one pass (each task passes on its first ``per_value`` of a value), so only the sample's texts move.  The order is fixed, so a model fitted on it is too.
     """
-    labels = labels.where("doc_id is not null").select(F.col("doc_id").alias("labelled_id"), "label").distinct()
-    picked = None
-    for value in values:
-        part = labels.where(F.col("label") == value).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_value)
-        picked = part if picked is None else picked.unionByName(part)
-    if picked is None:
-        return pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.string())})
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(values)).select(F.col("doc_id").alias("labelled_id"), "label").distinct()
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("labelled_id"), "labelled_id")
+    picked = labels.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_value).drop("place")
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
     return texts.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
