@@ -11,38 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.training_sample import labelled_sample
-from gridcast.llm.word_hashing import hash_words, slices, split_words
+from gridcast.llm.word_hashing import slices, text_bytes
 
 # A filter sees WIDTH bytes and moves by STRIDE; a chunk is two neighbouring halves, so chunks overlap by half.
-WIDTH, STRIDE, HALF = 8, 4, 128
+WIDTH, STRIDE, HALF = 16, 4, 128
 LEAD = WIDTH - STRIDE
-CHANNELS, FILTERS, BATCH, RATE = 6, 16, 32, 0.01
+CHANNELS, FILTERS, BATCH, RATE = 6, 32, 32, 0.01
 # Texts seen in training; small samples are passed more often, within these bounds.
 STEPS, EPOCH_BOUNDS = 16_000, (6, 40)
-# Text scored at once: the filters' inputs take some 50 times its size.
-SCORED_BYTES = 500_000
+# Text scored at once, and the half chunks of it that the filters read at once, which take some 100 times their size.
+SCORED_BYTES, SCORED_HALVES = 500_000, 2000
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes (offset by 256 in a word that repeats the word before it), and each text's first half chunk and bounds.
+    """Bytes of all texts, and each text's first half chunk and number of them.
 
     Every text is padded with zero bytes to whole halves.  The first LEAD
     bytes are zero too, so that the last filter of one text sees none of the next.
     """
-    words = split_words(texts)
-    hashes = hash_words(words)
-    again = np.zeros(len(hashes), bool)
-    again[1:] = hashes[1:] == hashes[:-1]
-    again[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
-    edge = np.zeros(len(words.data) + 1, np.int8)
-    edge[words.starts[again]] += 1
-    edge[words.ends[again]] -= 1
-    symbols = words.data.astype(np.int16) + np.int16(256) * np.cumsum(edge[:-1], dtype=np.int16)
-    sizes = np.diff(words.offsets)
+    data, offsets = text_bytes(texts)
+    sizes = np.diff(offsets)
     halves = -(-(sizes + LEAD) // HALF)
     bounds = np.concatenate([[0], np.cumsum(halves)])
-    padded = np.zeros(bounds[-1] * HALF + WIDTH, np.int16)
-    padded[np.arange(len(symbols)) + np.repeat(bounds[:-1] * HALF + LEAD - words.offsets[:-1], sizes)] = symbols
+    padded = np.zeros(bounds[-1] * HALF + WIDTH, np.uint8)
+    padded[np.arange(len(data)) + np.repeat(bounds[:-1] * HALF + LEAD - offsets[:-1], sizes)] = data
     return padded, bounds, halves
 
 
@@ -50,7 +42,7 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ByteNetwork:
     """Byte embeddings, filters, and a logistic layer over the mean and the maximum of the pooled chunks."""
 
-    embedding: np.ndarray  # 512 x CHANNELS
+    embedding: np.ndarray  # 256 x CHANNELS
     filters: np.ndarray  # WIDTH * CHANNELS x FILTERS
     shift: np.ndarray
     weights: np.ndarray  # 2 * FILTERS
@@ -70,8 +62,21 @@ class ByteNetwork:
         chunk = np.maximum(np.where(second, half[after], half), 0)
         return chunk, winner, place, inputs, windows, bounds, halves
 
+    def _half_maxima(self, padded: np.ndarray, n_halves: int) -> np.ndarray:
+        """Largest response of each filter in each half chunk, a bounded stretch at a time."""
+        strides, found = self.filters.reshape(WIDTH // STRIDE, STRIDE * CHANNELS, -1), [np.empty((0, len(self.shift)), np.float32)]
+        for first in range(0, n_halves, SCORED_HALVES):
+            count = min(SCORED_HALVES, n_halves - first)
+            seen = self.embedding[padded[first * HALF : (first + count) * HALF + LEAD]].reshape(-1, STRIDE * CHANNELS)
+            response = sum(seen[k : k + count * HALF // STRIDE] @ part for k, part in enumerate(strides))
+            found.append(response.reshape(count, HALF // STRIDE, -1).max(1) + self.shift)
+        return np.concatenate(found)
+
     def logits(self, texts: pa.Array) -> np.ndarray:
-        chunk, *_, bounds, halves = self._pooled(texts)
+        padded, bounds, halves = _chunks(texts)
+        half = self._half_maxima(padded, bounds[-1])
+        after = np.minimum(np.arange(bounds[-1]) + 1, np.repeat(bounds[1:], halves) - 1)
+        chunk = np.maximum(np.maximum(half, half[after]), 0)
         mean, most = np.add.reduceat(chunk, bounds[:-1]) / halves[:, None], np.maximum.reduceat(chunk, bounds[:-1])
         return np.hstack([mean, most]) @ self.weights + self.bias[0]
 
@@ -94,14 +99,14 @@ class ByteNetwork:
         np.add.at(response, (at.reshape(rows.shape), filters), back)
         to_input = (response @ self.filters.T).reshape(-1, CHANNELS)
         symbols = windows[used].reshape(-1)
-        embedding = np.stack([np.bincount(symbols, to_input[:, c], 512) for c in range(CHANNELS)], 1)
+        embedding = np.stack([np.bincount(symbols, to_input[:, c], 256) for c in range(CHANNELS)], 1)
         return [embedding, inputs[used].T @ response, response.sum(0), pooled.T @ error, np.array([error.sum()])]
 
 
 def fit_byte_network(texts: pa.Array, good: np.ndarray, seed: int = 11) -> ByteNetwork:
     """Trains all layers together with Adam on whole texts, both labels weighing the same."""
     rng = np.random.default_rng(seed)
-    start = [(512, CHANNELS, 0.5), (WIDTH * CHANNELS, FILTERS, 0.2), (1, FILTERS, 0.0), (1, 2 * FILTERS, 0.1), (1, 1, 0.0)]
+    start = [(256, CHANNELS, 0.5), (WIDTH * CHANNELS, FILTERS, 0.2), (1, FILTERS, 0.0), (1, 2 * FILTERS, 0.1), (1, 1, 0.0)]
     arrays = [rng.normal(0, 1, (a, b)).astype(np.float32) * np.float32(scale) for a, b, scale in start]
     arrays[2:] = [a[0] for a in arrays[2:]]
     first, second = [np.zeros_like(a) for a in arrays], [np.zeros_like(a) for a in arrays]
