@@ -115,6 +115,13 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.counter_resets(Fleet(spark, tables_dir).positions)
 
 
+def _fleet_to_fill(spark: SparkSession, tables_dir: str) -> Fleet:
+    """Filling passes over the positions twice: for the observations around each piece and for the pieces."""
+    fleet = Fleet(spark, tables_dir)
+    fleet.keep("profile", "positions")
+    return fleet
+
+
 def interpolate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gauge gaps filled over each meter's whole grid (next-day forecast input)."""
     return Fleet(spark, tables_dir).filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)
@@ -122,7 +129,7 @@ def interpolate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interpolate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gauge gaps filled separately inside the train and the test segment."""
-    return Fleet(spark, tables_dir).filled_split.select(C.KEY, C.TS, "idx", "segment", *C.GAUGES)
+    return _fleet_to_fill(spark, tables_dir).filled_split.select(C.KEY, C.TS, "idx", "segment", *C.GAUGES)
 
 
 def context_tail(spark: SparkSession, tables_dir: str, mode: str = C.MODE_FUTURE,
