@@ -124,7 +124,7 @@ def _fleet_to_fill(spark: SparkSession, tables_dir: str) -> Fleet:
 
 def interpolate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gauge gaps filled over each meter's whole grid (next-day forecast input)."""
-    return Fleet(spark, tables_dir).filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)
+    return _fleet_to_fill(spark, tables_dir).filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)
 
 
 def interpolate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
