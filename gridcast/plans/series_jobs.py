@@ -155,7 +155,7 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled history scaled with each meter's stored target scaler."""
-    f = Fleet(spark, tables_dir)
+    f = _fleet_to_fill(spark, tables_dir)
     h = f.filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)
     return features.scale_gauges(h, f.targets)
 
