@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from gridcast.functions.lstm import Network, fit_network, last_states, rollout
+from gridcast.functions.lstm import Network, final_states, fit_network, last_states, random_cell, rollout
 from gridcast.plans import model_jobs
 from gridcast.plans import reference_sql as sql
 from gridcast.testing.compare import duckdb_tables
@@ -187,3 +187,14 @@ def test_fit_beats_repeating_the_last_day():
         naive = train[-144:, :3]
         wins += np.mean((y - test[:, :3]) ** 2) < np.mean((naive - test[:, :3]) ** 2)
     assert wins >= 4
+
+
+@pytest.mark.parametrize(("stride", "block"), [(4, 512), (4, 3), (1, 7), (9, 5)])
+def test_states_of_overlapping_windows_equal_those_of_single_windows(stride, block):
+    net = random_cell(5, hidden=6, n_inputs=5, input_len=12, output_len=4)
+    data = np.random.default_rng(1).normal(size=(90, 5))
+    data[40:50] *= 1e4  # closes gates fully
+    origins = np.arange(11, 80, stride)
+    windows = np.stack([data[o - 11 : o + 1] for o in origins])
+    one = [np.repeat(w[None], len(origins), axis=0) for w in (net.w_input, net.w_hidden, net.bias)]
+    assert np.allclose(final_states(net, data, origins, block), last_states(*one, windows)[0], rtol=0, atol=1e-12)
