@@ -61,9 +61,15 @@ class MetersFleet(Fleet):
         )
 
 
-def fleet_with_facts(spark: SparkSession, tables_dir: str, mode: str, models_dir: str | None = None) -> MetersFleet:
-    """A fleet ready to forecast in ``mode``, with its meter facts written to a new folder."""
+def fleet_with_facts(spark: SparkSession, tables_dir: str, mode: str, models_dir: str | None = None,
+                     profile: DataFrame | None = None) -> MetersFleet:
+    """A fleet ready to forecast in ``mode``, with its meter facts written to a new folder.
+
+    A caller that already has the readings' clock ``profile`` can pass it on.
+    """
     fleet = Fleet(spark, tables_dir, models_dir=models_dir)
+    if profile is not None:
+        fleet.profile = profile
     path = os.path.join(new_run_dir(spark, "meter-facts"), "meters")
     meters_table(fleet, mode).write.parquet(path)
     return MetersFleet(fleet, spark.read.parquet(path), mode)

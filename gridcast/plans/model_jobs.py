@@ -151,9 +151,9 @@ def holdout_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.mape(aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST)))
 
 
-def holdout_wape(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+def holdout_wape(spark: SparkSession, tables_dir: str, models_dir: str | None = None, profile: DataFrame | None = None) -> DataFrame:
     """WAPE of backtest active power per meter."""
-    pairs = aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST, models_dir)).where(F.col("variable") == "activepower")
+    pairs = aligned_pairs(fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST, models_dir, profile)).where(F.col("variable") == "activepower")
     return metrics.wape(pairs)
 
 
