@@ -24,6 +24,7 @@ from gridcast.llm.source_mixing import mix_sources, source_rates
 from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.toxicity import score_toxicity
+from gridcast.llm.training_sample import release_memory
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # lang, source and repetition are there to clash with columns that operators add.
@@ -179,6 +180,22 @@ def test_toxicity_finds_misspelled_insults(spark, empty):
     assert [r["toxic_score"] for r in score_toxicity(new, docs, labels.limit(0)).collect()] == [0, 0, 0]
 
 
+def test_toxicity_fit_gives_its_memory_back(spark):
+    def used_mb() -> float:
+        with open("/proc/self/smaps_rollup") as lines:
+            return sum(int(line.split()[1]) for line in lines if line.startswith("Pss_Anon")) / 1024
+
+    # Made-up texts and insults for the test.
+    rng = np.random.default_rng(4)
+    words = np.array(["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(2000)])
+    rows = [(i, " ".join(rng.choice(words, 700)) + " blorfing" * (i % 2), i % 2) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    release_memory()
+    before = used_mb()
+    score_toxicity(docs, docs, docs.select("doc_id", "toxic"))
+    assert used_mb() - before < 40
+
+
 def test_dropping_toxic_texts_spares_long_clean_ones(spark, scratch):
     # Made-up texts and insults for the test.  Some toxic texts hold only a word that clean ones have too, long ones more often.
     rng = random.Random(4)
