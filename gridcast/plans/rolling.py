@@ -90,14 +90,15 @@ def _repeats(rows: DataFrame, horizon: int) -> DataFrame:
     return each.where(F.col("step").between(1, horizon)).groupBy(C.KEY, "origin", "step").agg(*found)
 
 
-def rolling_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_pairs(spark: SparkSession, tables_dir: str, profile: DataFrame | None = None) -> DataFrame:
     """Actuals and forecasts of every holdout day, written as a table.
 
     One row per meter that a backtest can run for, origin, gauge and step:
     ``entity_id, origin, variable, step, timestamp, actual, predicted``, and for
-    active power ``last_day`` and ``last_week``.
+    active power ``last_day`` and ``last_week``.  A caller that already has the
+    readings' clock ``profile`` can pass it on.
     """
-    fleet = fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST)
+    fleet = fleet_with_facts(spark, tables_dir, C.MODE_BACKTEST, profile=profile)
     run = new_run_dir(spark, "rolling-backtest")
     bounds = origin_bounds(fleet)
     path = os.path.join(run, "steps")
@@ -130,8 +131,10 @@ def forecast_interval(spark: SparkSession, tables_dir: str, coverage: float = 0.
     error = F.col("actual") - F.col("predicted")
     shares = F.array(F.lit((1 - coverage) / 2), F.lit((1 + coverage) / 2))
     # Exact quantiles, linear between neighbours; a step has one error for each holdout day.
-    errors = rolling_pairs(spark, tables_dir).groupBy(*by).agg(F.percentile(error, shares).alias("band"), F.count(error).cast("int").alias("errors"))
-    ahead = fleet_with_facts(spark, tables_dir, C.MODE_FUTURE).gauge_forecast(C.MODE_FUTURE)
+    readings = Fleet(spark, tables_dir)
+    readings.keep("profile")
+    errors = rolling_pairs(spark, tables_dir, readings.profile).groupBy(*by).agg(F.percentile(error, shares).alias("band"), F.count(error).cast("int").alias("errors"))
+    ahead = fleet_with_facts(spark, tables_dir, C.MODE_FUTURE, profile=readings.profile).gauge_forecast(C.MODE_FUTURE)
     return ahead.join(errors, by, "left").select(
         *by, C.TS, "value", (F.col("value") + F.col("band")[0]).alias("lower"), (F.col("value") + F.col("band")[1]).alias("upper"),
         F.coalesce("errors", F.lit(0)).alias("errors"),

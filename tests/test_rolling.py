@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -10,7 +13,9 @@ import pytest
 
 from gridcast import config as C
 from gridcast.functions.lstm import Network, rollout
+from gridcast.operators import forecast as fc
 from gridcast.plans import fleet_run, rolling
+from gridcast.plans.fleet import Fleet
 
 from test_fleet_run import fleet_rows, meter_rows, write_fleet
 
@@ -104,3 +109,16 @@ def test_skill_counts_days_that_all_methods_can_forecast(spark, folder, pairs):
             assert np.allclose([row[f"wape_{m}"] for m in rolling.METHODS], wapes) and row.best == rolling.METHODS[int(np.argmin(wapes))]
         else:
             assert row.best is None
+
+
+def test_weights_of_a_meter_move_once_for_all_its_origins(spark, folder):
+    steps = spark.range(8).selectExpr("string(id) entity_id", "int(id) origin", "1 pos", "1 step", *[f"0.5D {c}" for c in fc.STEP_INPUTS])
+    networks = Fleet(spark, folder).networks
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            fc.network_forecast(steps, networks, steps).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput[^\n]*w_head", plan.getvalue())) == 1
