@@ -155,16 +155,17 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled history scaled with each meter's stored target scaler."""
-    f = _fleet_to_fill(spark, tables_dir)
-    h = f.filled_history.select(C.KEY, C.TS, "idx", *C.GAUGES)
-    return features.scale_gauges(h, f.targets)
+    return _scaled_history(spark, tables_dir).select(C.KEY, C.TS, "idx", *C.GAUGES)
+
+
+def _scaled_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scaled history with the scaler on each row, so that all steps of a meter never meet in a join."""
+    return features.scale_gauges(_fleet_to_fill(spark, tables_dir).filled_history_with_scalers)
 
 
 def unscale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled history mapped back to original units with the same scaler."""
-    f = Fleet(spark, tables_dir)
-    s = scale_history(spark, tables_dir).select(C.KEY, C.TS, *C.GAUGES)
-    return features.unscale_gauges(s, f.targets)
+    return features.unscale_gauges(_scaled_history(spark, tables_dir)).select(C.KEY, C.TS, *C.GAUGES)
 
 
 def attach_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,10 @@ def test_csv_readings_bind_by_name(spark, scratch):
 
     got = scan_readings_csv(spark, path).select(*want.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_filled_steps_are_scaled_without_a_join(spark, capsys):
+    for job in (series_jobs.scale_history, series_jobs.unscale_history):
+        job(spark, data_dir("sf0.001")).explain()
+        above, pieces = capsys.readouterr().out.split("FlatMapCoGroupsInArrow", 1)
+        assert "Join" not in above and "Exchange" not in above and "Join" in pieces
