@@ -197,6 +197,7 @@ def run_fleet(
     models_dir: str | None = None,
     readings_csv: str | None = None,
     readings_path: str | None = None,
+    profile: DataFrame | None = None,
 ) -> str:
     """Runs (or resumes) a fleet backtest or next-day forecast; returns the run folder.
 
@@ -204,7 +205,8 @@ def run_fleet(
     are skipped and nothing is written twice.  The other arguments must then
     be those of the first call.  ``readings_path`` names another readings table
     to forecast from, ``readings_csv`` headered CSV files; those are first
-    written as a table of the run, so they are parsed once.
+    written as a table of the run, so they are parsed once.  A caller that already
+    has the clock ``profile`` of these readings can pass it on.
     """
     if mode not in (C.MODE_BACKTEST, C.MODE_FUTURE):
         raise ValueError(f"mode must be {C.MODE_BACKTEST!r} or {C.MODE_FUTURE!r}")
@@ -225,6 +227,8 @@ def run_fleet(
         readings_path = os.path.join(run_dir, "readings")
         step("readings", lambda: scan_readings_csv(spark, readings_csv))
     fleet = Fleet(spark, tables_dir, blocks, models_dir=models_dir, readings_path=readings_path)
+    if profile is not None:
+        fleet.profile = profile
     meters = step("meters", lambda: meters_table(fleet, mode))
     prepared = step("prepared", lambda: _prepared_rows(MetersFleet(fleet, meters, mode), mode, context_steps))
     ready = _PreparedFleet(fleet, meters, prepared, mode)
@@ -277,11 +281,16 @@ def forecasts_from_csv(spark: SparkSession, tables_dir: str, readings_csv: str)
     """Forecasts of the backtest and of the next day on readings that come as CSV files.
 
     The models and notes come from ``tables_dir``.  One row per mode, meter that
-    is ok in it, measure and forecast time.
+    is ok in it, measure and forecast time.  Both runs read one table, into which the
+    files are parsed once, and one clock profile.
     """
+    readings_path = os.path.join(new_run_dir(spark, "parsed-readings"), "readings")
+    scan_readings_csv(spark, readings_csv).write.parquet(readings_path)
+    readings = Fleet(spark, tables_dir, readings_path=readings_path)
+    readings.keep("profile")
     out = None
     for mode in (C.MODE_BACKTEST, C.MODE_FUTURE):
-        run_dir = run_fleet(spark, tables_dir, mode, readings_csv=readings_csv)
+        run_dir = run_fleet(spark, tables_dir, mode, readings_path=readings_path, profile=readings.profile)
         rows = read_series(spark, run_dir).where(F.col("role") == "forecast").select(F.lit(mode).alias("mode"), C.KEY, "variable", C.TS, "value")
         out = rows if out is None else out.unionByName(rows)
     return out

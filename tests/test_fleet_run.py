@@ -159,3 +159,18 @@ def test_test_values_never_reach_the_forecast(spark, fleet_dir, tmp_path):
     a = fleet_run.read_series(spark, fleet_run.run_fleet(spark, fleet_dir, C.MODE_BACKTEST)).where("role = 'forecast'")
     b = fleet_run.read_series(spark, fleet_run.run_fleet(spark, shifted, C.MODE_BACKTEST)).where("role = 'forecast'")
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_forecasts_from_csv_parse_the_files_once(spark, tmp_path, monkeypatch):
+    folder, parsed = str(tmp_path / "tables"), []
+    write_fleet(folder, fleet_rows())
+    files = str(tmp_path / "csv")
+    spark.read.parquet(f"{folder}/readings.parquet").write.option("header", True).csv(files)
+    scan = fleet_run.scan_readings_csv
+    monkeypatch.setattr(fleet_run, "scan_readings_csv", lambda *args: parsed.append(args) or scan(*args))
+    found = fleet_run.forecasts_from_csv(spark, folder, files)
+    columns = [C.KEY, "variable", C.TS, "value"]
+    for mode, job in ((C.MODE_BACKTEST, fleet_run.backtest_series), (C.MODE_FUTURE, fleet_run.forecast_series)):
+        want = job(spark, folder).where("role = 'forecast'").select(*columns).collect()
+        assert want and sorted(map(repr, found.where(found.mode == mode).select(*columns).collect())) == sorted(map(repr, want))
+    assert len(parsed) == 1
