@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridcast import config as C
@@ -63,3 +64,15 @@ def test_a_piece_sees_its_surroundings_filled_and_only_its_own_readings(spark):
     for lo, hi in SEGMENTS:
         reached = {(p, i) for p in range(lo // 7, hi // 7 + 1) for i in range(max(lo, p * 7 - 10), min(hi, p * 7 + 11) + 1)}
         assert reached <= {(r["piece"], r["idx"]) for r in rows}
+
+
+def test_pieces_are_dealt_over_the_tasks_asked_for(spark):
+    """A few readings that take long to work on don't end up in one task."""
+
+    def where(facts, readings):
+        return pa.table({"piece": pa.array([facts["piece"]], pa.int64()), "task": pa.array([TaskContext.get().partitionId()], pa.int64())})
+
+    grid = gappy_series(spark)
+    rows = on_pieces(readings_of(grid), segments(spark), where, "piece bigint, task bigint", piece_steps=2, tasks=6).collect()
+    assert sorted(r["piece"] for r in rows) == sorted(p for lo, hi in SEGMENTS for p in range(lo // 2, hi // 2 + 1))
+    assert 3 < len({r["task"] for r in rows}) <= 6

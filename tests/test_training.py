@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from gridcast import config as C
 from gridcast.functions.lstm import fit_network
+from gridcast.operators import readings
 from gridcast.operators.features import calendar_features
 from gridcast.plans import training_jobs
 from gridcast.plans.fleet import Fleet
 
 from table_folders import data_dir
+from test_fleet_run import fleet_rows, write_fleet
 
 
 def test_distributed_fit_equals_single_process_fit(spark, scratch):
@@ -63,3 +65,14 @@ def test_fitted_networks_beat_repeating_the_last_day(spark, scratch):
     assert len(scored) >= 5
     wins = sum(r["net"] < r["naive"] for r in scored)
     assert wins >= 0.7 * len(scored), [(r[C.KEY], r["net"], r["naive"]) for r in scored]
+
+
+def test_refit_and_backtest_share_one_clock_profile(spark, scratch, monkeypatch):
+    write_fleet(scratch, fleet_rows())
+    profiled = []
+    clock_profile = readings.clock_profile
+    monkeypatch.setattr(readings, "clock_profile", lambda *args: profiled.append(1) or clock_profile(*args))
+    scores = {r[C.KEY]: r for r in training_jobs.refit_and_backtest(spark, scratch).collect()}
+    assert len(profiled) == 1
+    ok = [r for r in scores.values() if r["status"] == C.STATUS_OK]
+    assert ok and all(r["wape_activepower"] is not None for r in ok)
